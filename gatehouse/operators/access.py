@@ -178,3 +178,90 @@ def check_permissions(t: AccessTables) -> DataFrame:
     pairs = broadcast_if_small(t.permission_catalog.select("resource", "action").distinct())
     grid = t.accounts.select("user_id").crossJoin(pairs)
     return has_permission(grid, t).select("user_id", "resource", "action", "allowed")
+
+
+# ---- Reference SQL (DuckDB over the raw tables as views) -----------------------------------------
+
+# Guarded requests with their route template and the permission the route needs.
+GUARDED_REQUESTS_SQL = """
+req AS (SELECT DISTINCT * FROM http_requests),
+routed AS (
+  SELECT *, CASE
+    WHEN method = 'POST' AND split_part(path, '?', 1) = '/api/auth/logout' THEN 'POST /api/auth/logout'
+    WHEN method = 'GET' AND split_part(path, '?', 1) = '/api/auth/profile' THEN 'GET /api/auth/profile'
+    WHEN method = 'GET' AND split_part(path, '?', 1) = '/api/auth/logs' THEN 'GET /api/auth/logs'
+    WHEN method = 'GET' AND split_part(path, '?', 1) = '/api/users' THEN 'GET /api/users'
+    WHEN method = 'GET' AND regexp_matches(split_part(path, '?', 1), '^/api/users/[^/]+/permissions$') THEN 'GET /api/users/{id}/permissions'
+    WHEN method = 'GET' AND regexp_matches(split_part(path, '?', 1), '^/api/users/[^/]+$') THEN 'GET /api/users/{id}'
+    WHEN method = 'PUT' AND regexp_matches(split_part(path, '?', 1), '^/api/users/[^/]+$') THEN 'PUT /api/users/{id}'
+    WHEN method = 'DELETE' AND regexp_matches(split_part(path, '?', 1), '^/api/users/[^/]+$') THEN 'DELETE /api/users/{id}'
+  END AS route
+  FROM req),
+guarded AS (
+  SELECT *,
+    CASE WHEN route IN ('GET /api/users', 'GET /api/users/{id}', 'PUT /api/users/{id}', 'DELETE /api/users/{id}') THEN 'users' END AS resource,
+    CASE WHEN route IN ('GET /api/users', 'GET /api/users/{id}') THEN 'read'
+         WHEN route = 'PUT /api/users/{id}' THEN 'write'
+         WHEN route = 'DELETE /api/users/{id}' THEN 'delete' END AS action
+  FROM routed WHERE route IS NOT NULL),
+acc AS (SELECT DISTINCT * FROM accounts),
+sess AS (SELECT DISTINCT * FROM auth_sessions),
+authed AS (
+  SELECT g.*,
+    CASE WHEN g."authorization" IS NULL OR g."authorization" = '' THEN 'missing_token'
+         WHEN v.user_id IS NULL THEN 'invalid_token' ELSE 'ok' END AS auth_outcome,
+    CASE WHEN g."authorization" <> '' THEN v.user_id END AS auth_user_id
+  FROM guarded g
+  LEFT JOIN LATERAL (
+    SELECT min(s.user_id) AS user_id FROM sess s JOIN acc a ON a.user_id = s.user_id
+    WHERE s.token = g."authorization" AND s.is_active AND s.expires_at > g.requested_at AND a.is_active
+  ) v ON true),
+allowed AS (
+  SELECT DISTINCT m.user_id, p.resource, p.action
+  FROM account_roles m
+  JOIN acc a ON a.user_id = m.user_id AND a.is_active
+  JOIN role_grants g ON g.role_id = m.role_id
+  JOIN permission_catalog p ON p.permission_id = g.permission_id),
+decided AS (
+  SELECT h.*,
+    CASE WHEN h.auth_outcome <> 'ok' THEN h.auth_outcome
+         WHEN h.resource IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM allowed x WHERE x.user_id = h.auth_user_id AND x.resource = h.resource AND x.action = h.action)
+         THEN 'forbidden' ELSE 'allowed' END AS outcome
+  FROM authed h)
+"""
+
+AUTHORIZE_REQUESTS_SQL = "WITH " + GUARDED_REQUESTS_SQL + """
+SELECT request_id, outcome, auth_user_id AS user_id, resource, action FROM decided
+"""
+
+AUTHENTICATE_REQUESTS_SQL = "WITH " + GUARDED_REQUESTS_SQL + """
+SELECT h.request_id, h.auth_outcome AS outcome, h.auth_user_id AS user_id,
+       a.email, a.last_name, a.first_name, a.is_active
+FROM authed h LEFT JOIN acc a ON a.user_id = h.auth_user_id
+"""
+
+VALIDATE_TOKENS_AS_OF_SQL = """
+WITH acc AS (SELECT DISTINCT * FROM accounts),
+     sess AS (SELECT DISTINCT * FROM auth_sessions),
+     tokens AS (SELECT DISTINCT "authorization" AS token FROM http_requests WHERE "authorization" IS NOT NULL)
+SELECT t.token, EXISTS (
+  SELECT 1 FROM sess s JOIN acc a ON a.user_id = s.user_id
+  WHERE s.token = t.token AND s.is_active AND s.expires_at > TIMESTAMP '2025-03-31 12:00:00' AND a.is_active
+) AS is_valid
+FROM tokens t
+"""
+
+CHECK_PERMISSIONS_SQL = """
+WITH acc AS (SELECT DISTINCT * FROM accounts),
+     pairs AS (SELECT DISTINCT resource, action FROM permission_catalog),
+     allowed AS (
+       SELECT DISTINCT m.user_id, p.resource, p.action
+       FROM account_roles m
+       JOIN acc a ON a.user_id = m.user_id AND a.is_active
+       JOIN role_grants g ON g.role_id = m.role_id
+       JOIN permission_catalog p ON p.permission_id = g.permission_id)
+SELECT a.user_id, p.resource, p.action, (x.user_id IS NOT NULL) AS allowed
+FROM (SELECT DISTINCT user_id FROM acc) a CROSS JOIN pairs p
+LEFT JOIN allowed x ON x.user_id = a.user_id AND x.resource = p.resource AND x.action = p.action
+"""

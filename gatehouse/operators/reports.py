@@ -330,3 +330,25 @@ SELECT page_raw, limit_raw,
   CASE WHEN page >= 0 AND page_size >= 0 THEN CAST(ceil(total / page_size) AS BIGINT) END AS total_pages
 FROM parsed, total
 """
+
+USER_DETAILS_SQL = """
+WITH texts AS (
+  SELECT DISTINCT regexp_extract(split_part(path, '?', 1), '^/api/users/([^/]+)$', 1) AS id_text
+  FROM http_requests
+  WHERE method = 'GET' AND regexp_matches(split_part(path, '?', 1), '^/api/users/[^/]+$')),
+acc AS (SELECT DISTINCT * FROM accounts),
+mem AS (SELECT DISTINCT user_id, role_id FROM account_roles),
+names AS (
+  SELECT m.user_id, list_sort(list(r.role_name)) AS roles
+  FROM mem m JOIN role_catalog r ON r.role_id = m.role_id GROUP BY m.user_id),
+keyed AS (
+  SELECT id_text, regexp_matches(id_text, '^-?[0-9]+$') AS id_ok,
+         CASE WHEN regexp_matches(id_text, '^-?[0-9]+$') THEN TRY_CAST(id_text AS BIGINT) END AS uid
+  FROM texts)
+SELECT k.id_text,
+  CASE WHEN NOT k.id_ok THEN 'invalid' WHEN a.user_id IS NULL THEN 'not_found' ELSE 'ok' END AS outcome,
+  a.user_id, a.email, a.last_name, a.first_name, a.is_active, a.created_at, a.updated_at,
+  CASE WHEN a.user_id IS NOT NULL THEN coalesce(n.roles, []::VARCHAR[]) END AS roles
+FROM keyed k LEFT JOIN acc a ON a.user_id = k.uid AND k.id_ok
+LEFT JOIN names n ON n.user_id = a.user_id
+"""
