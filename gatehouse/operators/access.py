@@ -265,3 +265,8 @@ SELECT a.user_id, p.resource, p.action, (x.user_id IS NOT NULL) AS allowed
 FROM (SELECT DISTINCT user_id FROM acc) a CROSS JOIN pairs p
 LEFT JOIN allowed x ON x.user_id = a.user_id AND x.resource = p.resource AND x.action = p.action
 """
+
+REQUEST_OUTCOMES_DAILY_SQL = "WITH " + GUARDED_REQUESTS_SQL + """
+SELECT CAST(requested_at AS DATE) AS day, route, outcome, count(DISTINCT request_id)::BIGINT AS requests
+FROM decided GROUP BY ALL
+"""

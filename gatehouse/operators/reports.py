@@ -132,13 +132,13 @@ def recent_logins_per_user(t: AccessTables, n: int = S.HISTORY_LIMIT) -> DataFra
 def lookup_by_email(emails: DataFrame, accounts: DataFrame, email_col: str = "attempted_email") -> DataFrame:
     """Resolves each address to the lowest user_id whose email equals it exactly, with the count of
     matching accounts. Accounts are aggregated per email first, so the join is one-to-one."""
-    by_email = accounts.filter(F.col("email").isNotNull()).groupBy("email").agg(
+    by_email = accounts.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_account_email")).agg(
         F.min("user_id").alias("user_id"), F.countDistinct("user_id").alias("matches")
     )
     return (
-        emails.join(by_email, F.col(email_col) == F.col("email"), "left")
+        emails.join(by_email, F.col(email_col) == F.col("_account_email"), "left")
         .withColumn("matches", F.coalesce("matches", F.lit(0)).cast("bigint"))
-        .drop("email")
+        .drop("_account_email")
     )
 
 

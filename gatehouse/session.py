@@ -50,3 +50,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "gatehouse-runs", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, for the pandas UDFs.
+
+    On a cluster the package is normally installed or passed with `--py-files`; when it is not on
+    the workers' path yet, it is zipped once per Spark context and added with `addPyFile`.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    on_path = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in [os.path.abspath(p) for p in on_path if p]:
+        import zipfile
+
+        archive = os.path.join(tempfile.mkdtemp(prefix="gatehouse-py-"), "gatehouse.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for folder, dirs, files in os.walk(here):
+                dirs[:] = [d for d in dirs if d != "__pycache__"]
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
