@@ -217,10 +217,13 @@ def random_token() -> Column:
     return F.expr("reflect('java.util.UUID', 'randomUUID')")
 
 
-def issue_sessions(classified: DataFrame, t: AccessTables, ttl_hours: int = S.SESSION_TTL_HOURS) -> DataFrame:
-    """One active session per login_ok, expiring `ttl_hours` after the request."""
+def issue_sessions(classified: DataFrame, t: AccessTables, ttl_hours: int = S.SESSION_TTL_HOURS, start: int | None = None) -> DataFrame:
+    """One active session per login_ok, expiring `ttl_hours` after the request.
+
+    Ids continue above `start`, by default the highest stored session id.
+    """
     ok = classified.filter(F.col("outcome") == "login_ok").select("request_id", "requested_at", "user_id")
-    start = high_water_mark(t.raw("auth_sessions"), "session_id")
+    start = high_water_mark(t.raw("auth_sessions"), "session_id") if start is None else start
     numbered = assign_ids(ok, ORDER, start, "session_id")
     return numbered.select(
         "session_id",
@@ -232,10 +235,13 @@ def issue_sessions(classified: DataFrame, t: AccessTables, ttl_hours: int = S.SE
     )
 
 
-def record_logins(classified: DataFrame, t: AccessTables) -> DataFrame:
-    """One journal row per judged attempt (not for malformed, missing or invalid requests)."""
+def record_logins(classified: DataFrame, t: AccessTables, start: int | None = None) -> DataFrame:
+    """One journal row per judged attempt (not for malformed, missing or invalid requests).
+
+    Ids continue above `start`, by default the highest stored log id.
+    """
     judged = classified.filter(F.col("outcome").isin(*JOURNALED)).select("request_id", "requested_at", "user_id", "email", "outcome")
-    start = high_water_mark(t.raw("login_journal"), "log_id")
+    start = high_water_mark(t.raw("login_journal"), "log_id") if start is None else start
     numbered = assign_ids(judged, ORDER, start, "log_id")
     return numbered.select(
         "log_id",
