@@ -92,3 +92,10 @@ def parse_request_bodies(spark: SparkSession, path: str) -> DataFrame:
     from gatehouse.sources.requests import parse_request_bodies as parse
 
     return parse(load_tables(spark, path).http_requests)
+
+
+def replay_request_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the whole request log in order; writes the resulting snapshot, returns outcomes."""
+    from gatehouse.operators.replay import replay_request_log as replay
+
+    return _write(spark, "replay_request_log", replay(load_tables(spark, path)), out_dir)
