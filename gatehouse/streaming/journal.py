@@ -207,3 +207,21 @@ def read_recent_logins(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = versions.groupBy("user_id").agg(F.max("version").alias("version"))
     return versions.join(latest, ["user_id", "version"], "left_semi").select(*[c for c in HISTORY_ROWS.fieldNames() if c != "version"])
 
+
+
+# ---- Reference SQL (DuckDB over the raw tables as views) -----------------------------------------
+
+# Failed attempts per calendar day over the whole journal, each log_id once.
+FAILED_LOGINS_PER_DAY_SQL = """
+SELECT CAST(logged_at AS DATE) AS day, COUNT(DISTINCT log_id)::BIGINT AS failed_attempts
+FROM login_journal
+WHERE success = false
+GROUP BY 1
+"""
+
+# The journal with each log_id once and its day.
+INGESTED_JOURNAL_SQL = """
+SELECT DISTINCT log_id, user_id, attempted_email, logged_at, ip_address, user_agent, success, message,
+       CAST(logged_at AS DATE) AS log_date
+FROM login_journal
+"""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from gatehouse.operators import access as A
 from gatehouse.operators import changes as C
 from gatehouse.operators import reports as Rep
+from gatehouse.plans import streams
 from gatehouse.sources.tables import load_tables
 from gatehouse.streaming import journal as J
 from gatehouse.streaming import requests as Q
 from gatehouse.streaming.sources import folder_stream
 from tests.conftest import data_root
+from tests.oracle import assert_matches
 
 
 def deliver(df, key: str, folder: str, parts: int, start: int, stop: int) -> None:
@@ -125,3 +127,17 @@ def test_login_stream_issues_one_session_and_journal_row_per_request(spark, tmp_
     top_log = t.raw("login_journal").agg(F.max("log_id")).first()[0] or 0
     assert sessions.filter(F.col("session_id") <= top_session).count() == 0
     assert journal.filter(F.col("log_id") <= top_log).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.stream_failed_logins_daily, J.FAILED_LOGINS_PER_DAY_SQL),
+        (streams.stream_journal_ingest, J.INGESTED_JOURNAL_SQL),
+        (streams.stream_recent_logins, Rep.RECENT_LOGINS_PER_USER_SQL),
+        (streams.stream_authorize_requests, A.AUTHORIZE_REQUESTS_SQL),
+    ],
+    ids=["failed_logins_daily", "journal_ingest", "recent_logins", "authorize_requests"],
+)
+def test_stream_jobs_match_sql(spark, sf_dir, job, sql):
+    assert_matches(job(spark, sf_dir), sf_dir, sql)
