@@ -33,3 +33,15 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
 def before(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
     """The batches written before `batch_id`, so a replay of `batch_id` ignores its own leftovers."""
     return read_batches(spark, root, schema).filter(F.col(BATCH) < batch_id)
+
+
+def latest_before(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The folder of batch `batch_id - 1` when it exists, else every batch before `batch_id`.
+
+    Batches run one after another, so the previous batch's folder is normally there and a
+    cumulative record needs only that one folder instead of a listing of the whole history.
+    """
+    previous = os.path.join(root, f"{BATCH}={batch_id - 1}")
+    if batch_id > 0 and path_exists(spark, previous):
+        return spark.read.schema(schema).parquet(previous)
+    return before(spark, root, schema, batch_id).select(*schema.fieldNames())

@@ -56,7 +56,7 @@ def read_decisions(spark: SparkSession, table: str) -> DataFrame:
 # ---- Logins --------------------------------------------------------------------------------------
 
 OUTCOMES = StructType().add("request_id", LongType()).add("outcome", StringType()).add("user_id", LongType())
-# The last session and journal ids a micro-batch issued: the next batch numbers above them.
+# The highest session and journal ids issued up to a micro-batch: the next batch numbers above them.
 ISSUED = StructType().add("last_session_id", LongType()).add("last_log_id", LongType())
 
 
@@ -84,7 +84,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        issued = changelog.before(session, folders["issued"], ISSUED, batch_id).agg(
+        issued = changelog.latest_before(session, folders["issued"], ISSUED, batch_id).agg(
             F.max("last_session_id").alias("s"), F.max("last_log_id").alias("l")
         ).first()
         session_start = max(base_session, issued["s"] or 0)
@@ -98,8 +98,9 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
         changelog.write_batch(journal, folders["login_journal"], batch_id)
         written_sessions = changelog.read_batches(session, folders["auth_sessions"], S.AUTH_SESSIONS).filter(F.col(changelog.BATCH) == batch_id)
         written_journal = changelog.read_batches(session, folders["login_journal"], S.LOGIN_JOURNAL).filter(F.col(changelog.BATCH) == batch_id)
-        last = written_sessions.agg(F.coalesce(F.max("session_id"), F.lit(session_start)).alias("last_session_id")).crossJoin(
-            written_journal.agg(F.coalesce(F.max("log_id"), F.lit(log_start)).alias("last_log_id"))
+        # Cumulative: the highest ids issued so far, so the next batch reads this folder only.
+        last = written_sessions.agg(F.greatest(F.max("session_id"), F.lit(session_start)).alias("last_session_id")).crossJoin(
+            written_journal.agg(F.greatest(F.max("log_id"), F.lit(log_start)).alias("last_log_id"))
         )
         changelog.write_batch(last, folders["issued"], batch_id)
 
