@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,6 @@ def read_failed_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- Newest rows per account ---------------------------------------------------------------------
 
-_VALUE_COLUMNS = [c for c in JOURNAL_COLUMNS if c != "user_id"]
-
 HISTORY_ROWS = (
     StructType()
     .add("user_id", LongType())
@@ -123,58 +122,74 @@ def _newest(rows: pd.DataFrame, n: int, by: list[str] | None = None) -> pd.DataF
     return rows.groupby(by, sort=False).head(n) if by else rows.head(n)
 
 
-def _pre_reduce(n: int):
+# Rows a pre-reducing task buffers before it compacts to each account's newest rows.
+COMPACT_ROWS = 500_000
+
+
+def _pre_reduce(n: int, compact_rows: int = COMPACT_ROWS):
     """Per input partition, keeps each account's `n` newest rows before the shuffle.
 
     A row outside an account's newest `n` within one partition is outside its newest `n` overall,
     so this is a map-side combine: an account with a large share of a batch sends at most `n`
-    rows per task to the stateful step.
+    rows per task to the stateful step. Batches are buffered and compacted only when the buffer
+    exceeds `compact_rows`, so memory stays bounded without sorting the buffer on every batch.
     """
 
     def reduce_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        buffer, size = [], 0
         for chunk in chunks:
             chunk = chunk[chunk["user_id"].notna()]
-            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-            kept = _newest(kept, n, ["user_id"])
-        if kept is not None and len(kept):
-            yield kept
+            buffer.append(chunk)
+            size += len(chunk)
+            if size > compact_rows:
+                kept = _newest(pd.concat(buffer, ignore_index=True), n, ["user_id"])
+                buffer, size = [kept], len(kept)
+        if size:
+            yield _newest(pd.concat(buffer, ignore_index=True), n, ["user_id"])
 
     return reduce_partition
 
 
+def _micros(values) -> np.ndarray:
+    """Naive datetimes as int64 microseconds."""
+    return np.asarray(values).astype("datetime64[us]").astype("int64")
+
+
 def _keep_newest(n: int):
+    """The state function: merges an account's kept rows with its new rows, keeps the `n` newest.
+
+    Columns are handled as numpy arrays; building a pandas frame per account costs more than
+    the merge itself when accounts have few rows each.
+    """
+    names = HISTORY_STATE.fieldNames()[1:]
+
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        parts = {c: [] for c in names}
+        version = 0
         if state.exists:
             saved = state.get
             version = saved[0]
-            kept = pd.DataFrame({name: list(values) for name, values in zip(HISTORY_STATE.fieldNames()[1:], saved[1:])})
-            kept["logged_at"] = pd.to_datetime(kept["logged_at"].astype("int64"), unit="us")
-        else:
-            version, kept = 0, None
+            for c, values in zip(names, saved[1:]):
+                parts[c].append(np.asarray(values, dtype="int64" if c in ("log_id", "logged_at") else object))
         for chunk in chunks:
-            chunk = chunk[_VALUE_COLUMNS]
-            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-            kept = _newest(kept, n)
-        if kept is None:
+            for c in names:
+                values = _micros(chunk[c]) if c == "logged_at" else chunk[c].to_numpy()
+                parts[c].append(values.astype("int64") if c == "log_id" else values)
+        if not any(len(p) for p in parts["log_id"]):
             return
-        kept = kept.reset_index(drop=True)
+        cols = {c: np.concatenate(parts[c]) for c in names}
+        _, first = np.unique(cols["log_id"], return_index=True)
+        # Newest first: logged_at descending, then log_id descending (lexsort's last key is primary).
+        order = first[np.lexsort((-cols["log_id"][first], -cols["logged_at"][first]))][:n]
+        kept = {c: cols[c][order] for c in names}
         version += 1
-        micros = kept["logged_at"].astype("datetime64[us]").astype("int64")
-        state.update(
-            (
-                version,
-                kept["log_id"].astype("int64").tolist(),
-                kept["attempted_email"].tolist(),
-                micros.tolist(),
-                kept["ip_address"].tolist(),
-                kept["user_agent"].tolist(),
-                kept["success"].tolist(),
-                kept["message"].tolist(),
-            )
-        )
-        out = kept.assign(user_id=key[0], rank=range(1, len(kept) + 1), version=version)
-        yield out[HISTORY_ROWS.fieldNames()]
+        state.update((version, *[kept[c].tolist() for c in names]))
+        size = len(order)
+        out = {"user_id": np.full(size, key[0], dtype="int64"), "rank": np.arange(1, size + 1, dtype="int32")}
+        out.update({c: kept[c] for c in names})
+        out["logged_at"] = kept["logged_at"].astype("datetime64[us]")
+        out["version"] = np.full(size, version, dtype="int64")
+        yield pd.DataFrame(out, copy=False)
 
     return update
 
