@@ -24,7 +24,7 @@ OK = "ok"
 
 
 def is_true(c) -> Column:
-    """NULL counts as false, as the reference's boolean tests do."""
+    """NULL counts as false: an unknown flag never grants access."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(c, F.lit(False))
 

@@ -1,6 +1,6 @@
 """Reports over one snapshot: profiles, permissions, role membership, login history, paging.
 
-Where the reference answers for one account, these answer for every account at once; a filter on
+Where a single request answers for one account, these answer for every account at once; a filter on
 `user_id` gives the single answer. Role names are collected per account on `user_id` alone, and
 wide account columns are joined afterwards, so the aggregation shuffles only two narrow columns.
 """

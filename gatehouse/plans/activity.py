@@ -19,12 +19,12 @@ def inactive_users_with_grants(spark: SparkSession, path: str) -> DataFrame:
 
 
 def live_sessions_per_user(spark: SparkSession, path: str) -> DataFrame:
-    """Valid sessions per account at the reference clock."""
+    """Valid sessions per account at the report clock."""
     return Act.live_sessions_per_user(load_tables(spark, path), DEFAULT_AS_OF)
 
 
 def sessions_of_inactive_owners(spark: SparkSession, path: str) -> DataFrame:
-    """Open sessions of missing or disabled owners at the reference clock."""
+    """Open sessions of missing or disabled owners at the report clock."""
     return Act.sessions_of_inactive_owners(load_tables(spark, path), DEFAULT_AS_OF)
 
 

@@ -36,7 +36,7 @@ def answer_login_history_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def sql_access_functions(spark: SparkSession, path: str) -> DataFrame:
     """Applies the SQL functions token_is_valid and user_has_permission to every /api/ request
-    that carries a token, at the reference clock."""
+    that carries a token, at the report clock."""
     t = load_tables(spark, path)
     register_access_functions(spark, t, DEFAULT_AS_OF)
     views = register_views(t)

@@ -30,7 +30,7 @@ def users_with_all_roles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def failed_logins_daily(spark: SparkSession, path: str) -> DataFrame:
-    """Failed attempts per day over the last seven days and today, at the reference clock."""
+    """Failed attempts per day over the last seven days and today, at the report clock."""
     return Rep.failed_logins_daily(load_tables(spark, path), DEFAULT_AS_OF, days=7)
 
 
@@ -70,7 +70,7 @@ def authenticate_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_tokens_as_of(spark: SparkSession, path: str) -> DataFrame:
-    """Validity of every presented token at the reference clock."""
+    """Validity of every presented token at the report clock."""
     return A.validate_tokens_as_of(load_tables(spark, path), DEFAULT_AS_OF)
 
 

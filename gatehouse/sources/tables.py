@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gatehouse import schema as S
 
-# The usual reference clock of reports over the snapshot.
+# The usual clock of reports over the snapshot.
 DEFAULT_AS_OF = datetime(2025, 3, 31, 12, 0, 0)
 
 

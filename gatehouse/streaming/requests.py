@@ -82,7 +82,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
     fresh = drop_repeats(R.routed(requests, R.LOGIN).drop("route", "id_text", "resource", "action"), "request_id", "requested_at", delay)
     folders = {name: os.path.join(out_dir, name) for name in ("outcomes", "auth_sessions", "login_journal", "issued")}
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def decide(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         issued = changelog.latest_before(session, folders["issued"], ISSUED, batch_id).agg(
             F.max("last_session_id").alias("s"), F.max("last_log_id").alias("l")
@@ -104,7 +104,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
         )
         changelog.write_batch(last, folders["issued"], batch_id)
 
-    return _start(fresh.writeStream.foreachBatch(judge), checkpoint, available_now)
+    return _start(fresh.writeStream.foreachBatch(decide), checkpoint, available_now)
 
 
 def read_login_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
