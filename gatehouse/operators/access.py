@@ -87,12 +87,17 @@ def check_tokens(tokens: DataFrame, t: AccessTables, as_of: datetime, token_col:
     return joined.withColumn("is_valid", valid).drop("_token", "latest_expiry", "owner_id", "owner_session_id")
 
 
-def authenticate(requests: DataFrame, t: AccessTables, token_col: str = "authorization", clock: str = "requested_at") -> DataFrame:
+def authenticate(
+    requests: DataFrame, t: AccessTables, token_col: str = "authorization", clock: str = "requested_at", sessions: DataFrame | None = None
+) -> DataFrame:
     """Adds `auth_outcome` (missing_token, invalid_token, ok) and `auth_user_id` to each request, judged
-    at the request's own clock. NULL and empty headers never reach the join, so they form no hot key."""
+    at the request's own clock. NULL and empty headers never reach the join, so they form no hot key.
+
+    `sessions` may pass `usable_sessions(t)` computed once, for callers that authenticate many batches.
+    """
     token = F.col(token_col)
     present = token.isNotNull() & (token != "")
-    sessions = usable_sessions(t).withColumnRenamed("token", "_token")
+    sessions = (usable_sessions(t) if sessions is None else sessions).withColumnRenamed("token", "_token")
     candidates = requests.withColumn("_probe", F.when(present, token))
     joined = candidates.join(sessions, F.col("_probe") == F.col("_token"), "left")
     valid = is_true(F.col("latest_expiry") > F.col(clock))
@@ -106,26 +111,33 @@ def authenticate(requests: DataFrame, t: AccessTables, token_col: str = "authori
     ).drop("_probe", "_token", "latest_expiry", "owner_id", "owner_session_id")
 
 
-def has_permission(checks: DataFrame, t: AccessTables, user_col="user_id", resource_col="resource", action_col="action") -> DataFrame:
-    """Adds `allowed` to each (user, resource, action) row; one row out per row in, never NULL."""
-    pairs = allowed_pairs(t).select(
+def has_permission(
+    checks: DataFrame, t: AccessTables, user_col="user_id", resource_col="resource", action_col="action", pairs: DataFrame | None = None
+) -> DataFrame:
+    """Adds `allowed` to each (user, resource, action) row; one row out per row in, never NULL.
+
+    `pairs` may pass `allowed_pairs(t)` computed once.
+    """
+    pairs = (allowed_pairs(t) if pairs is None else pairs).select(
         F.col("user_id").alias("_u"), F.col("resource").alias("_r"), F.col("action").alias("_a"), F.lit(True).alias("_hit")
     )
     cond = (F.col(user_col) == F.col("_u")) & (F.col(resource_col) == F.col("_r")) & (F.col(action_col) == F.col("_a"))
     return checks.join(pairs, cond, "left").withColumn("allowed", is_true("_hit")).drop("_u", "_r", "_a", "_hit")
 
 
-def authorize(requests: DataFrame, t: AccessTables) -> DataFrame:
+def authorize(requests: DataFrame, t: AccessTables, sessions: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Decides guarded requests: missing_token, invalid_token, forbidden or allowed.
 
     Expects the route columns of `with_routes`. The permission join only sees requests that are
-    authenticated and need a permission; its keys are the owner and the needed pair.
+    authenticated and need a permission; its keys are the owner and the needed pair. `sessions`
+    and `pairs` may pass `usable_sessions(t)` and `allowed_pairs(t)` computed once.
     """
-    authed = authenticate(requests, t)
+    authed = authenticate(requests, t, sessions=sessions)
     checked = has_permission(
         authed.withColumn("_check_user", F.when((F.col("auth_outcome") == OK) & F.col("resource").isNotNull(), F.col("auth_user_id"))),
         t,
         user_col="_check_user",
+        pairs=pairs,
     )
     outcome = (
         F.when(F.col("auth_outcome") != OK, F.col("auth_outcome"))

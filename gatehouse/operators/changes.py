@@ -156,7 +156,7 @@ def login_rows(requests: DataFrame) -> DataFrame:
     return check_required(R.with_body(R.routed(requests, R.LOGIN)))
 
 
-def classify_logins(t: AccessTables, verify: bool = True) -> DataFrame:
+def classify_logins(t: AccessTables, verify: bool = True, by_email: DataFrame | None = None) -> DataFrame:
     """Every login request with `outcome`, the matched `user_id` and the attempted address.
 
     Outcomes, first that applies: malformed_body, missing_field, invalid (address over 255
@@ -168,7 +168,7 @@ def classify_logins(t: AccessTables, verify: bool = True) -> DataFrame:
     complete = ~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password")
     rows = rows.withColumn("_complete", complete)
     accounts = t.accounts.select(F.col("user_id").alias("_uid"), F.col("email").alias("_ae"), "password_hash", F.col("is_active").alias("_active"))
-    matched = lookup_by_email(rows.filter("_complete AND char_length(email) <= 255"), t.accounts, "email").drop("matches")
+    matched = lookup_by_email(rows.filter("_complete AND char_length(email) <= 255"), t.accounts, "email", by_email).drop("matches")
     matched = matched.join(accounts, F.col("user_id") == F.col("_uid"), "left").drop("_uid", "_ae")
     checkable = F.col("user_id").isNotNull() & A.is_true("_active") & is_scrypt_hash("password_hash")
     to_verify = matched.filter(checkable)

@@ -129,12 +129,18 @@ def recent_logins_per_user(t: AccessTables, n: int = S.HISTORY_LIMIT) -> DataFra
     return recent_logins(t.login_journal, n)
 
 
-def lookup_by_email(emails: DataFrame, accounts: DataFrame, email_col: str = "attempted_email") -> DataFrame:
-    """Resolves each address to the lowest user_id whose email equals it exactly, with the count of
-    matching accounts. Accounts are aggregated per email first, so the join is one-to-one."""
-    by_email = accounts.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_account_email")).agg(
+def accounts_by_email(accounts: DataFrame) -> DataFrame:
+    """(_account_email, user_id, matches): the lowest id and the number of accounts per address."""
+    return accounts.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_account_email")).agg(
         F.min("user_id").alias("user_id"), F.countDistinct("user_id").alias("matches")
     )
+
+
+def lookup_by_email(emails: DataFrame, accounts: DataFrame, email_col: str = "attempted_email", by_email: DataFrame | None = None) -> DataFrame:
+    """Resolves each address to the lowest user_id whose email equals it exactly, with the count of
+    matching accounts. Accounts are aggregated per email first, so the join is one-to-one;
+    `by_email` may pass that aggregate computed once."""
+    by_email = accounts_by_email(accounts) if by_email is None else by_email
     return (
         emails.join(by_email, F.col(email_col) == F.col("_account_email"), "left")
         .withColumn("matches", F.coalesce("matches", F.lit(0)).cast("bigint"))

@@ -70,6 +70,7 @@ class AccessTables:
         self.spark = spark
         self.path = path
         self._frames = dict(frames or {})
+        self._frozen: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -83,10 +84,28 @@ class AccessTables:
         df = self.raw(name)
         return df.dropDuplicates(list(key)) if key else df.distinct()
 
+    def frozen(self, *names: str) -> "AccessTables":
+        """A copy in which the named tables are deduplicated and checkpointed once.
+
+        For jobs that read the same tables again and again, such as every micro-batch of a
+        stream: each read is then a scan of the checkpoint, not a new deduplication.
+        """
+        out = self.with_frames()
+        for name in names:
+            df = getattr(self, name).checkpoint(eager=True)
+            out._frames[name] = df
+            out.__dict__[name] = df
+            out._frozen.add(name)
+        return out
+
     def with_frames(self, **frames: DataFrame) -> "AccessTables":
         """A copy in which the named tables are replaced, for jobs that chain changes."""
         merged = {**self._frames, **frames}
-        return AccessTables(self.spark, self.path, merged)
+        out = AccessTables(self.spark, self.path, merged)
+        for name in self._frozen - set(frames):
+            out.__dict__[name] = self.__dict__[name]
+            out._frozen.add(name)
+        return out
 
     @cached_property
     def accounts(self) -> DataFrame:

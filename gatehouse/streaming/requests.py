@@ -18,6 +18,7 @@ from gatehouse import schema as S
 from gatehouse.operators import access as A
 from gatehouse.operators import changes as C
 from gatehouse.operators.ids import high_water_mark
+from gatehouse.operators.reports import accounts_by_email
 from gatehouse.sources import requests as R
 from gatehouse.sources.tables import AccessTables
 from gatehouse.streaming import changelog
@@ -38,11 +39,15 @@ def authorize_stream(requests: DataFrame, t: AccessTables, table: str, checkpoin
     """Decides each guarded request once and appends the decision to a Parquet table.
 
     The stream meets the tables in stream-static joins: the usable sessions grouped by token and
-    the allowed (account, resource, action) triples. The file sink's commit log, kept with the
+    the allowed (account, resource, action) triples, both computed once when the stream starts. The file sink's commit log, kept with the
     checkpoint, stores each micro-batch's decisions once even when the batch is replayed.
     """
     fresh = drop_repeats(requests, "request_id", "requested_at", delay)
-    decided = A.authorize(R.routed(fresh, *R.GUARDED_ROUTES), t).select(
+    # The tables are fixed for the life of the stream: their per-token and per-account summaries
+    # are computed once and checkpointed, instead of being aggregated again in every micro-batch.
+    sessions = A.usable_sessions(t).checkpoint(eager=True)
+    pairs = A.allowed_pairs(t).checkpoint(eager=True)
+    decided = A.authorize(R.routed(fresh, *R.GUARDED_ROUTES), t, sessions=sessions, pairs=pairs).select(
         "request_id", "outcome", F.col("auth_user_id").alias("user_id"), "resource", "action"
     )
     writer = decided.writeStream.format("parquet").outputMode("append").option("path", table)
@@ -73,6 +78,10 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
     from gatehouse.session import ship_package
 
     ship_package(spark)
+    # The accounts are fixed for the life of the stream: deduplicated and grouped by address
+    # once, so a micro-batch only joins its few requests with them.
+    t = t.frozen("accounts")
+    by_email = accounts_by_email(t.accounts).checkpoint(eager=True)
     base = (
         high_water_mark(t.raw("auth_sessions"), "session_id")
         .crossJoin(high_water_mark(t.raw("login_journal"), "log_id").withColumnRenamed("start", "log_start"))
@@ -90,7 +99,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
         session_start = max(base_session, issued["s"] or 0)
         log_start = max(base_log, issued["l"] or 0)
         batch_tables = t.with_frames(http_requests=batch)
-        classified = C.classify_logins(batch_tables).checkpoint(eager=True)
+        classified = C.classify_logins(batch_tables, by_email=by_email).checkpoint(eager=True)
         sessions = C.issue_sessions(classified, batch_tables, start=session_start)
         journal = C.record_logins(classified, batch_tables, start=log_start)
         changelog.write_batch(classified.select(*OUTCOMES.fieldNames()), folders["outcomes"], batch_id)
