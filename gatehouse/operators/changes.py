@@ -341,7 +341,8 @@ def update_users(t: AccessTables) -> BatchResult:
         .when(F.col("_exists").isNull(), "not_found")
         .otherwise("updated")
     )
-    judged = judged.withColumn("outcome", outcome)
+    # Outcomes and the new account rows both read the decisions: decide once.
+    judged = judged.withColumn("outcome", outcome).checkpoint(eager=True)
     done = F.col("outcome") == "updated"
     outcomes = judged.select(
         "request_id",
@@ -394,7 +395,8 @@ def delete_users(t: AccessTables) -> BatchResult:
     )
     judged = judged.join(first, F.col("_target") == F.col("_t"), "left")
     outcome = F.coalesce(F.col("_pre"), F.when(order_key() == F.col("_firstreq"), "deleted").otherwise("not_found"))
-    judged = judged.withColumn("outcome", outcome)
+    # Outcomes and the four changed tables all read the decisions: decide once.
+    judged = judged.withColumn("outcome", outcome).checkpoint(eager=True)
     gone = F.col("outcome") == "deleted"
     outcomes = judged.select(
         "request_id",
