@@ -67,7 +67,7 @@ def usable_sessions(t: AccessTables) -> DataFrame:
     partitioning that the join with the requests needs, so that join adds no shuffle of sessions.
     """
     active_owners = t.accounts.filter(is_true("is_active")).select("user_id")
-    live = t.auth_sessions.filter(is_true("is_active")).join(active_owners, "user_id", "left_semi")
+    live = t.filtered("auth_sessions", is_true("is_active")).join(active_owners, "user_id", "left_semi")
     return live.groupBy("token").agg(
         F.max("expires_at").alias("latest_expiry"),
         F.max_by(F.struct("user_id", "session_id"), F.struct("expires_at", "session_id")).alias("owner"),

@@ -39,7 +39,7 @@ def live_sessions(t: AccessTables, as_of: datetime) -> DataFrame:
     """Sessions valid at `as_of`: active, expiring strictly later, with an active owner."""
     active = t.accounts.filter(is_true("is_active")).select("user_id")
     return (
-        t.auth_sessions.filter(is_true("is_active") & (F.col("expires_at") > F.lit(as_of)))
+        t.filtered("auth_sessions", is_true("is_active") & (F.col("expires_at") > F.lit(as_of)))
         .join(active, "user_id", "left_semi")
     )
 
@@ -52,7 +52,7 @@ def live_sessions_per_user(t: AccessTables, as_of: datetime) -> DataFrame:
 
 def sessions_of_inactive_owners(t: AccessTables, as_of: datetime) -> DataFrame:
     """Open, unexpired sessions whose owner is missing or disabled."""
-    open_sessions = t.auth_sessions.filter(is_true("is_active") & (F.col("expires_at") > F.lit(as_of)))
+    open_sessions = t.filtered("auth_sessions", is_true("is_active") & (F.col("expires_at") > F.lit(as_of)))
     owners = t.accounts.select(F.col("user_id").alias("_owner"), F.col("is_active").alias("_active"))
     joined = open_sessions.join(owners, F.col("user_id") == F.col("_owner"), "left")
     reason = F.when(F.col("_owner").isNull(), "no_account").when(~is_true("_active"), "inactive_account")
@@ -65,7 +65,7 @@ def window_start(as_of: datetime, days: int) -> datetime:
 
 def failed_logins_per_address(t: AccessTables, as_of: datetime, days: int = 7) -> DataFrame:
     """Failed attempts per attempted address since midnight `days` days before the clock."""
-    failed = t.login_journal.filter((F.col("success") == F.lit(False)) & (F.col("logged_at") >= F.lit(window_start(as_of, days))))
+    failed = t.filtered("login_journal", (F.col("success") == F.lit(False)) & (F.col("logged_at") >= F.lit(window_start(as_of, days))))
     return failed.groupBy("attempted_email").agg(
         F.count(F.lit(1)).cast("bigint").alias("failed_attempts"), F.max("logged_at").alias("last_failed_at")
     )
@@ -73,7 +73,7 @@ def failed_logins_per_address(t: AccessTables, as_of: datetime, days: int = 7) -
 
 def unknown_address_attempts(t: AccessTables) -> DataFrame:
     """Attempts with addresses that matched no account, per exact address."""
-    rows = t.login_journal.filter(F.col("message") == "unknown_email")
+    rows = t.filtered("login_journal", F.col("message") == "unknown_email")
     return rows.groupBy("attempted_email").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")
     )
@@ -169,7 +169,7 @@ def account_login_summary(t: AccessTables) -> DataFrame:
 
 def accounts_never_logged_in(t: AccessTables) -> DataFrame:
     """Active accounts without a successful login in the journal."""
-    ok = t.login_journal.filter((F.col("message") == "login_ok") & F.col("user_id").isNotNull()).select("user_id")
+    ok = t.filtered("login_journal", (F.col("message") == "login_ok") & F.col("user_id").isNotNull()).select("user_id")
     return t.accounts.filter(is_true("is_active")).join(ok, "user_id", "left_anti").select("user_id", "email", "created_at")
 
 
@@ -195,7 +195,7 @@ def top_failed_addresses(t: AccessTables, k: int = 20) -> DataFrame:
     which is within any stated error bound and costs one state per distinct address per task.
     Ties at the k-th place are broken by address.
     """
-    failed = t.login_journal.filter(F.col("success") == F.lit(False))
+    failed = t.filtered("login_journal", F.col("success") == F.lit(False))
     counts = failed.groupBy("attempted_email").agg(F.count(F.lit(1)).cast("double").alias("failures"))
     return counts.orderBy(F.desc("failures"), "attempted_email").limit(k)
 

@@ -93,7 +93,7 @@ def failed_logins_daily(t: AccessTables, as_of: datetime, days: int = 7) -> Data
     pushed filter; there is no upper bound.
     """
     since = datetime.combine(as_of.date() - timedelta(days=days), datetime.min.time())
-    failed = t.login_journal.filter((F.col("success") == F.lit(False)) & (F.col("logged_at") >= F.lit(since)))
+    failed = t.filtered("login_journal", (F.col("success") == F.lit(False)) & (F.col("logged_at") >= F.lit(since)))
     return (
         failed.groupBy(F.to_date("logged_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("failed_attempts"))

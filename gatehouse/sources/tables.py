@@ -79,6 +79,17 @@ class AccessTables:
             self._frames[name] = read_table(self.spark, self.path, name)
         return self._frames[name]
 
+    def filtered(self, name: str, condition) -> DataFrame:
+        """Table `name` restricted to the rows meeting `condition`, repeated stored rows once.
+
+        Stored repeats are exact copies, so filtering before deduplication keeps the same rows;
+        the filter then reaches the Parquet scan, which it cannot do through a deduplication on
+        the row key. Reports that need a slice of a large table read it this way.
+        """
+        key = S.ROW_KEYS.get(name)
+        df = self.raw(name).filter(condition)
+        return df.dropDuplicates(list(key)) if key else df.distinct()
+
     def deduplicated(self, name: str) -> DataFrame:
         key = S.ROW_KEYS.get(name)
         df = self.raw(name)
