@@ -17,9 +17,9 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def column(batch: pa.RecordBatch, name: str) -> np.ndarray:
+def column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """An Arrow column without nulls as numpy."""
-    return batch.column(name).to_numpy(zero_copy_only=False)
+    return np.asarray(batch.column(name))
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
