@@ -126,7 +126,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(representatives: DataFrame, percent: int) -> DataFrame:
-    """(region, doc, n): the documents of each region that has several."""
+    """(region, doc, n, weight): the documents of each region that has several.
+
+    `weight` is high for documents whose shingles many others list: those in the middle of a group.
+    """
     listed = representatives.select(F.explode("listed").alias("shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("n"))
     same = Window.partitionBy("shingle")
     found = (
@@ -139,7 +142,8 @@ def _members(representatives: DataFrame, percent: int) -> DataFrame:
     in_common = F.least(must, F.greatest(F.lit(SPARE), F.floor(must / 12)))
     kept = found.withColumn("keep", (F.size("found") - in_common + 1).cast("int")).filter("keep > 0")
     regions = F.array_distinct(F.transform(F.slice("found", 1, F.col("keep")), lambda x: x["region"]))
-    members = materialised(kept.select(F.explode(regions).alias("region"), "doc", "n"))
+    weight = F.aggregate("found", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["df"]) / F.col("n")
+    members = materialised(kept.select(F.explode(regions).alias("region"), "doc", "n", weight.alias("weight")))
     several = members.groupBy("region").agg(F.count("*").alias("size")).filter("size > 1").select("region")
     return members.join(several, "region")
 
@@ -149,7 +153,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     `part` tells which members of a region are known to be connected. A member that has been a pivot has met all
     others of its region and leaves it. A region is settled when those left in it are in one part; until then its
-    pivots come from outside its largest part.
+    pivots come from outside its largest part, those in the middle of a group first: they link with most of it.
     """
     links, pivots, reach = None, 1, (100 - percent) / 100 + 1e-9
     left = members.withColumns({"part": F.col("doc"), "far": F.lit(None).cast("double")})
@@ -157,7 +161,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         sizes = left.groupBy("region", "part").agg(F.count("*").alias("size"))
         main = sizes.groupBy("region").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
         left = materialised(left.join(main.filter("parts > 1").select("region", "main"), "region"))
-        order = Window.partitionBy("region").orderBy(F.xxhash64("region", "doc"), "doc")
+        order = Window.partitionBy("region").orderBy(F.desc("weight"), "doc")
         chosen = materialised(
             left.filter("part <> main")
             .withColumn("turn", F.row_number().over(order))
