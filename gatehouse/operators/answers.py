@@ -38,8 +38,8 @@ def page_members(pages: DataFrame, positions: DataFrame) -> DataFrame:
     total = positions.agg(F.count(F.lit(1)).alias("_n"))
     bounded = pages.crossJoin(F.broadcast(total)).withColumns(
         {
-            "_lo": F.greatest(F.col("row_offset") + 1, F.lit(1)),
-            "_hi": F.least(F.col("row_offset") + F.col("page_size"), F.col("_n")),
+            "_lo": F.greatest(F.least("row_offset", "_n") + 1, F.lit(1)),
+            "_hi": F.coalesce(F.least(F.try_add("row_offset", "page_size"), F.col("_n")), F.col("_n")),
         }
     )
     slots = bounded.filter(F.col("_lo") <= F.col("_hi")).select(

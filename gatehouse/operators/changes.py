@@ -22,6 +22,7 @@ from gatehouse.operators.credentials import hash_credentials, verify_credentials
 from gatehouse.operators.ids import assign_ids, high_water_mark
 from gatehouse.operators.joins import broadcast_if_small
 from gatehouse.operators.reports import lookup_by_email
+from gatehouse.session import checkpointed
 from gatehouse.sources import requests as R
 from gatehouse.sources.tables import AccessTables
 
@@ -261,7 +262,7 @@ def process_logins(t: AccessTables) -> BatchResult:
     The classification is checkpointed: sessions, journal rows and outcomes all read it, and the
     password check is the expensive step.
     """
-    classified = classify_logins(t).checkpoint(eager=True)
+    classified = checkpointed(classify_logins(t))
     sessions = issue_sessions(classified, t)
     journal = record_logins(classified, t)
     return BatchResult(
@@ -291,7 +292,7 @@ def logout_sessions(t: AccessTables) -> BatchResult:
             "session_id": F.when(F.col("outcome") == "logout", F.col("auth_session_id")),
         }
     ).drop("_tok", "_first")
-    judged = judged.checkpoint(eager=True)
+    judged = checkpointed(judged)
     closed = judged.filter(F.col("outcome") == "logout")
     tokens = closed.select(F.col("authorization").alias("_closed")).distinct()
     sessions = t.raw("auth_sessions").join(tokens, F.col("token") == F.col("_closed"), "left").withColumn(
@@ -342,7 +343,7 @@ def update_users(t: AccessTables) -> BatchResult:
         .otherwise("updated")
     )
     # Outcomes and the new account rows both read the decisions: decide once.
-    judged = judged.withColumn("outcome", outcome).checkpoint(eager=True)
+    judged = checkpointed(judged.withColumn("outcome", outcome))
     done = F.col("outcome") == "updated"
     outcomes = judged.select(
         "request_id",
@@ -396,7 +397,7 @@ def delete_users(t: AccessTables) -> BatchResult:
     judged = judged.join(first, F.col("_target") == F.col("_t"), "left")
     outcome = F.coalesce(F.col("_pre"), F.when(order_key() == F.col("_firstreq"), "deleted").otherwise("not_found"))
     # Outcomes and the four changed tables all read the decisions: decide once.
-    judged = judged.withColumn("outcome", outcome).checkpoint(eager=True)
+    judged = checkpointed(judged.withColumn("outcome", outcome))
     gone = F.col("outcome") == "deleted"
     outcomes = judged.select(
         "request_id",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.session import checkpoint_root
+from gatehouse.session import checkpointed
 
 _LOCAL_BITS = 33
 
@@ -24,7 +24,6 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int | DataFrame, id_co
     (for the counts and for the ids) and must not be renumbered when a task is recomputed.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     mid = F.monotonically_increasing_id()
@@ -32,7 +31,7 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int | DataFrame, id_co
     numbered = ranged.withColumn("_mid", mid).withColumns(
         {"_pid": F.shiftright("_mid", _LOCAL_BITS), "_local": F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)}
     ).drop("_mid")
-    numbered = numbered.checkpoint(eager=True)
+    numbered = checkpointed(numbered)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: this window is over `spark.sql.shuffle.partitions` rows at most.
     offsets = counts.withColumn(

@@ -175,6 +175,10 @@ def parse_page(page_raw, limit_raw) -> dict[str, Column]:
     return {"page": page, "page_size": size}
 
 
+# An offset that does not fit its column reads as the greatest that does: far past the last row.
+LAST_OFFSET = (1 << 63) - 1
+
+
 def page_numbers(df: DataFrame, total: DataFrame) -> DataFrame:
     """Adds outcome, row_offset, total and total_pages to rows with `page` and `page_size`.
 
@@ -185,7 +189,7 @@ def page_numbers(df: DataFrame, total: DataFrame) -> DataFrame:
     return out.withColumns(
         {
             "outcome": F.when(ok, "ok").otherwise("invalid"),
-            "row_offset": F.when(ok, (F.col("page") - 1) * F.col("page_size")),
+            "row_offset": F.when(ok, F.coalesce(F.try_multiply(F.col("page") - 1, F.col("page_size")), F.lit(LAST_OFFSET))),
             "total": F.when(ok, F.col("_total")),
             "total_pages": F.when(ok, F.ceil(F.col("_total") / F.col("page_size")).cast("bigint")),
         }

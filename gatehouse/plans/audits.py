@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatehouse import schema as S
 from gatehouse.operators import quality as Q
 from gatehouse.operators.exports import profile_documents
-from gatehouse.session import run_folder
+from gatehouse.session import checkpointed, run_folder
 from gatehouse.sources import snapshot as W
 from gatehouse.sources.tables import load_report, load_tables
 
@@ -50,7 +50,7 @@ def audit_snapshot(spark: SparkSession, path: str, out_dir: str | None = None) -
     for name in S.STORED_TABLES:
         flagged = Q.failed_rules(t, name)
         # Each table's flags are computed once and read twice (clean rows, quarantined rows).
-        flagged = flagged.checkpoint(eager=True)
+        flagged = checkpointed(flagged)
         clean[name] = flagged.filter(F.size("rules") == 0).drop("rules")
         row = F.to_json(F.struct(*[c for c in flagged.columns if c != "rules"]), {"ignoreNullFields": "false"})
         quarantine.append(

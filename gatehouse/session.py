@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join splitting and runtime
 # broadcast choice), UTC for the NTZ timestamps, and Arrow for the pandas UDFs.
@@ -47,6 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once into the shared checkpoint folder, which is set first if it is not yet."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "gatehouse-runs", job, uuid.uuid4().hex)

@@ -137,8 +137,13 @@ def json_flag(v: Column, key: str) -> Column:
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL when it is not one JSON value and nothing else.
+
+    The parser stops after the first value, so the body is read as the first of exactly two elements of an array.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]"))).cast("array<variant>")
+    pairs = F.filter(F.array(elements), lambda found: F.size(found) == 2)
+    return F.get(F.get(pairs, F.lit(0)), F.lit(0))
 
 
 def is_json_object(v: Column) -> Column:

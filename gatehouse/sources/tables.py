@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse import schema as S
+from gatehouse.session import checkpointed
 
 # The usual clock of reports over the snapshot.
 DEFAULT_AS_OF = datetime(2025, 3, 31, 12, 0, 0)
@@ -103,7 +104,7 @@ class AccessTables:
         """
         out = self.with_frames()
         for name in names:
-            df = getattr(self, name).checkpoint(eager=True)
+            df = checkpointed(getattr(self, name))
             out._frames[name] = df
             out.__dict__[name] = df
             out._frozen.add(name)

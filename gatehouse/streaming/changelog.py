@@ -11,15 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from gatehouse.session import checkpointed
 from gatehouse.streaming.sources import path_exists
 
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH}={batch_id}"))
+def write_batch(df: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(os.path.join(root, f"{BATCH}={batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -45,3 +46,22 @@ def latest_before(spark: SparkSession, root: str, schema: StructType, batch_id:
     if batch_id > 0 and path_exists(spark, previous):
         return spark.read.schema(schema).parquet(previous)
     return before(spark, root, schema, batch_id).select(*schema.fieldNames())
+
+
+DELIVERED = StructType().add("key", LongType()).add("day", DateType())
+
+
+def first_deliveries(batch: DataFrame, root: str, batch_id: int, key: str, time: str) -> DataFrame:
+    """The rows of a micro-batch that no earlier one delivered, each key once, however late they come.
+
+    Repeats are exact copies, so they share the day of `time`. The keys delivered so far are kept by day under `root`,
+    and only the days that occur in this batch are read. Nothing is held in memory between batches.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date(time), F.lit("1970-01-01").cast("date"))
+    rows = batch.dropDuplicates([key]).withColumn("_day", day)
+    days = [row[0] for row in rows.select("_day").distinct().collect()]
+    earlier = before(spark, root, DELIVERED, batch_id).filter(F.col("day").isin(days)).select("key")
+    fresh = checkpointed(rows.join(earlier, F.equal_null(rows[key], earlier["key"]), "left_anti"))
+    write_batch(fresh.select(F.col(key).alias("key"), F.col("_day").alias("day")), root, batch_id, "day")
+    return fresh.drop("_day")

@@ -1,12 +1,13 @@
 """Streaming jobs over the login journal: ingest, failed-login counts and recent history.
 
-Each job takes the journal as a stream (see `sources.table_stream`), drops repeated deliveries on
-`log_id`, and keeps its progress in a checkpoint folder, so a stopped job restarted on the same
+Each job takes the journal as a stream (see `sources.table_stream`), counts repeated deliveries of a
+`log_id` once, and keeps its progress in a checkpoint folder, so a stopped job restarted on the same
 folder continues where it stopped without losing or repeating rows.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,6 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, Lon
 from gatehouse import schema as S
 from gatehouse.operators.reports import JOURNAL_COLUMNS
 from gatehouse.streaming import changelog
-from gatehouse.streaming.sources import WATERMARK_DELAY, drop_repeats
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -35,23 +35,23 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 INGEST_COLUMNS = (*JOURNAL_COLUMNS, "log_date")
 
 
-def ingest_journal(journal: DataFrame, table: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True) -> StreamingQuery:
+def ingest_journal(journal: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Appends each log_id once to a Parquet table partitioned by `log_date`.
 
-    The file sink records committed files in the table's `_spark_metadata` log together with the
-    checkpoint, so a batch replayed after a failure replaces its own files instead of adding a
-    second copy, and readers of the table only see committed files.
+    A micro-batch writes its own folder, which it overwrites if it runs again after a failure.
     """
-    rows = drop_repeats(journal, "log_id", "logged_at", delay).select(
-        *JOURNAL_COLUMNS, F.to_date("logged_at").alias("log_date")
-    )
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("log_date").option("path", table)
-    return _start(writer, checkpoint, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = changelog.first_deliveries(batch, os.path.join(table, "delivered"), batch_id, "log_id", "logged_at")
+        rows = fresh.select(*JOURNAL_COLUMNS, F.to_date("logged_at").alias("log_date"))
+        changelog.write_batch(rows, os.path.join(table, "rows"), batch_id, "log_date")
+
+    return _start(journal.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     schema = StructType([*S.LOGIN_JOURNAL.fields]).add("log_date", DateType())
-    return spark.read.schema(schema).parquet(table).select(*INGEST_COLUMNS)
+    return changelog.read_batches(spark, os.path.join(table, "rows"), schema).select(*INGEST_COLUMNS)
 
 
 # ---- Failed logins per day -----------------------------------------------------------------------
@@ -59,29 +59,23 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 DAILY_COUNTS = StructType().add("day", DateType()).add("failed_attempts", LongType())
 
 
-def count_failed_daily(journal: DataFrame, out_dir: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True) -> StreamingQuery:
-    """Keeps failed attempts per calendar day of `logged_at`, each log_id counted once.
+def count_failed_daily(journal: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Counts failed attempts per calendar day of `logged_at`, each log_id once.
 
-    The count per day is a streaming aggregate whose state holds one row per day; it is never
-    evicted, so a row counts on its own day however late it comes. Each micro-batch writes the
-    days it changed with their running totals; the newest total per day is the answer.
+    Each micro-batch writes what it adds to each day, so a row counts on its own day however late it comes.
     """
-    counts = (
-        drop_repeats(journal, "log_id", "logged_at", delay)
-        .filter(F.col("success") == F.lit(False))
-        .groupBy(F.to_date("logged_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("failed_attempts"))
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out_dir, batch_id)
+        fresh = changelog.first_deliveries(batch, os.path.join(out_dir, "delivered"), batch_id, "log_id", "logged_at")
+        failed = fresh.filter(F.col("success") == F.lit(False)).groupBy(F.to_date("logged_at").alias("day"))
+        changelog.write_batch(failed.agg(F.count(F.lit(1)).alias("failed_attempts")), os.path.join(out_dir, "counts"), batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(journal.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_failed_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = changelog.read_batches(spark, out_dir, DAILY_COUNTS)
-    return updates.groupBy("day").agg(F.max_by("failed_attempts", changelog.BATCH).alias("failed_attempts"))
+    added = changelog.read_batches(spark, os.path.join(out_dir, "counts"), DAILY_COUNTS)
+    return added.groupBy("day").agg(F.sum("failed_attempts").alias("failed_attempts"))
 
 
 # ---- Newest rows per account ---------------------------------------------------------------------

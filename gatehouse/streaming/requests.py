@@ -19,11 +19,11 @@ from gatehouse.operators import access as A
 from gatehouse.operators import changes as C
 from gatehouse.operators.ids import high_water_mark
 from gatehouse.operators.reports import accounts_by_email
+from gatehouse.session import checkpointed, ship_package
 from gatehouse.sources import requests as R
 from gatehouse.sources.tables import AccessTables
 from gatehouse.streaming import changelog
 from gatehouse.streaming.journal import _start
-from gatehouse.streaming.sources import WATERMARK_DELAY, drop_repeats
 
 DECISIONS = (
     StructType()
@@ -35,27 +35,26 @@ DECISIONS = (
 )
 
 
-def authorize_stream(requests: DataFrame, t: AccessTables, table: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True) -> StreamingQuery:
+def authorize_stream(requests: DataFrame, t: AccessTables, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Decides each guarded request once and appends the decision to a Parquet table.
 
-    The stream meets the tables in stream-static joins: the usable sessions grouped by token and
-    the allowed (account, resource, action) triples, both computed once when the stream starts. The file sink's commit log, kept with the
-    checkpoint, stores each micro-batch's decisions once even when the batch is replayed.
+    The usable sessions by token and the allowed (account, resource, action) triples are computed once when the stream
+    starts. A micro-batch writes its own folder, which it overwrites if it runs again after a failure.
     """
-    fresh = drop_repeats(requests, "request_id", "requested_at", delay)
-    # The tables are fixed for the life of the stream: their per-token and per-account summaries
-    # are computed once and checkpointed, instead of being aggregated again in every micro-batch.
-    sessions = A.usable_sessions(t).checkpoint(eager=True)
-    pairs = A.allowed_pairs(t).checkpoint(eager=True)
-    decided = A.authorize(R.routed(fresh, *R.GUARDED_ROUTES), t, sessions=sessions, pairs=pairs).select(
-        "request_id", "outcome", F.col("auth_user_id").alias("user_id"), "resource", "action"
-    )
-    writer = decided.writeStream.format("parquet").outputMode("append").option("path", table)
-    return _start(writer, checkpoint, available_now)
+    sessions = checkpointed(A.usable_sessions(t))
+    pairs = checkpointed(A.allowed_pairs(t))
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        guarded = R.routed(batch, *R.GUARDED_ROUTES)
+        fresh = changelog.first_deliveries(guarded, os.path.join(table, "delivered"), batch_id, "request_id", "requested_at")
+        decided = A.authorize(fresh, t, sessions=sessions, pairs=pairs).withColumn("user_id", F.col("auth_user_id"))
+        changelog.write_batch(decided.select(*DECISIONS.fieldNames()), os.path.join(table, "decisions"), batch_id)
+
+    return _start(requests.writeStream.foreachBatch(decide), checkpoint, available_now)
 
 
 def read_decisions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(DECISIONS).parquet(table)
+    return changelog.read_batches(spark, os.path.join(table, "decisions"), DECISIONS).select(*DECISIONS.fieldNames())
 
 
 # ---- Logins --------------------------------------------------------------------------------------
@@ -65,41 +64,40 @@ OUTCOMES = StructType().add("request_id", LongType()).add("outcome", StringType(
 ISSUED = StructType().add("last_session_id", LongType()).add("last_log_id", LongType())
 
 
-def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True) -> StreamingQuery:
+def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Judges each login request once, issuing sessions and journal rows as the batch job does.
 
-    Each micro-batch holds only first deliveries (the dedup state sits before it). It is judged
+    Each micro-batch is cut down to first deliveries, then judged
     like a batch of `process_logins`, and its outcomes, new sessions and new journal rows are
     written under `out_dir` as that batch's folders. Ids continue from the highest id of the
     stored tables and of the batches before it; a replayed batch reads the same ids and
     overwrites its own folders, so no session or journal row is ever added twice.
     """
     spark = requests.sparkSession
-    from gatehouse.session import ship_package
-
     ship_package(spark)
     # The accounts are fixed for the life of the stream: deduplicated and grouped by address
     # once, so a micro-batch only joins its few requests with them.
     t = t.frozen("accounts")
-    by_email = accounts_by_email(t.accounts).checkpoint(eager=True)
+    by_email = checkpointed(accounts_by_email(t.accounts))
     base = (
         high_water_mark(t.raw("auth_sessions"), "session_id")
         .crossJoin(high_water_mark(t.raw("login_journal"), "log_id").withColumnRenamed("start", "log_start"))
         .first()
     )
     base_session, base_log = int(base["start"]), int(base["log_start"])
-    fresh = drop_repeats(R.routed(requests, R.LOGIN).drop("route", "id_text", "resource", "action"), "request_id", "requested_at", delay)
-    folders = {name: os.path.join(out_dir, name) for name in ("outcomes", "auth_sessions", "login_journal", "issued")}
+    logins = R.routed(requests, R.LOGIN).drop("route", "id_text", "resource", "action")
+    folders = {name: os.path.join(out_dir, name) for name in ("outcomes", "auth_sessions", "login_journal", "issued", "delivered")}
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = changelog.first_deliveries(batch, folders["delivered"], batch_id, "request_id", "requested_at")
         issued = changelog.latest_before(session, folders["issued"], ISSUED, batch_id).agg(
             F.max("last_session_id").alias("s"), F.max("last_log_id").alias("l")
         ).first()
         session_start = max(base_session, issued["s"] or 0)
         log_start = max(base_log, issued["l"] or 0)
         batch_tables = t.with_frames(http_requests=batch)
-        classified = C.classify_logins(batch_tables, by_email=by_email).checkpoint(eager=True)
+        classified = checkpointed(C.classify_logins(batch_tables, by_email=by_email))
         sessions = C.issue_sessions(classified, batch_tables, start=session_start)
         journal = C.record_logins(classified, batch_tables, start=log_start)
         changelog.write_batch(classified.select(*OUTCOMES.fieldNames()), folders["outcomes"], batch_id)
@@ -113,7 +111,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
         )
         changelog.write_batch(last, folders["issued"], batch_id)
 
-    return _start(fresh.writeStream.foreachBatch(decide), checkpoint, available_now)
+    return _start(logins.writeStream.foreachBatch(decide), checkpoint, available_now)
 
 
 def read_login_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables read as streams, and the event-time settings of the streaming jobs.
+"""Tables read as streams.
 
 A table arrives as Parquet files landing in a folder. The stream reads each file once, in the
 order files appear, with the table's declared schema; `max_files_per_trigger` bounds how much one
@@ -7,19 +7,11 @@ micro-batch takes, which also bounds the rows any one key can bring into one sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse import schema as S
 from gatehouse.sources.tables import table_path
 
-# Rows may arrive up to 72 hours after rows with a later event time. The watermark trails the
-# newest event time by this much plus one hour: a row exactly at the watermark counts as late.
-WATERMARK_DELAY = "73 hours"
-
-EVENT_TIME = "_event_time"
-
-
 def _status(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -58,19 +50,3 @@ def folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def event_time(column: str) -> Column:
-    """The stored event time as a TIMESTAMP, which watermarks require."""
-    return F.col(column).cast("timestamp")
-
-
-def drop_repeats(stream: DataFrame, key: str, time_column: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Drops repeated deliveries of a row, keeping the first.
-
-    Repeats are exact copies, so they share the event time; keying the state on (key, event time)
-    lets the watermark evict it. A repeat that arrives after its row's state was evicted is older
-    than the watermark and is dropped as late, which is right since its first delivery counted.
-    """
-    timed = stream.withColumn(EVENT_TIME, event_time(time_column)).withWatermark(EVENT_TIME, delay)
-    return timed.dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
