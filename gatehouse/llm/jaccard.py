@@ -13,7 +13,8 @@ its pivots a document within the threshold must contain as well. The join theref
    of near copies share one region. Documents near a border lie in several regions.
 4. Regions join recursively. In each round a few members become pivots, and every member that is not yet connected
    with a pivot is compared with it, exactly, unless their distances to the region's first pivot differ by more than the
-   threshold. Members that link fall together; only regions with several parts left go on, with more pivots.
+   threshold, or the shingles that either has alone already keep them apart. Members that link fall together; only
+   regions with several parts left go on, with more pivots.
 
 Nothing enumerates the pairs of a group: near copies are settled by their first pivots, however many they are.
 """
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components
@@ -148,30 +149,68 @@ def _members(representatives: DataFrame, percent: int) -> DataFrame:
     return members.join(several, "region")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """(doc, own): how many shingles of a document stand in no other one."""
+    single = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("df"))
+    return single.filter("df = 1").groupBy("doc").agg(F.count("*").alias("own"))
+
+
+def _bounds(percent: int) -> dict[str, Column]:
+    """What a document adds to the least possible difference to another one, less what it adds to the allowed one.
+
+    Documents x and y of n and m shingles link when (100 + percent) * d <= (100 - percent) * (n + m), where d counts the
+    shingles that only one of them has. d is at least own(x) + own(y). With `apart` shingles between each and the
+    region's first pivot, d is also apart(x) + apart(y) less twice the differences that both have, and own shingles are
+    never among those: d >= apart(x) - apart(y) + 2 * own(y). So x and y cannot link if alone(x) + alone(y) > 0, or
+    outer(x) + inner(y) > 0, or inner(x) + outer(y) > 0.
+    """
+    allowed = F.col("n") * (100 - percent)
+    return {
+        "alone": F.col("own") * (100 + percent) - allowed,
+        "outer": F.col("apart") * (100 + percent) - allowed,
+        "inner": (2 * F.col("own") - F.col("apart")) * (100 + percent) - allowed,
+    }
+
+
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(id, component) of the documents that link with others, found region by region.
 
     `part` tells which members of a region are known to be connected. A member that has been a pivot has met all
-    others of its region and leaves it. A region is settled when those left in it are in one part; until then its
-    pivots come from outside its largest part, those in the middle of a group first: they link with most of it.
+    others of its region and leaves it, and so does a member that its bounds keep from all others. A region is settled when
+    those left in it are in one part; until then its pivots come from outside its largest part, those in the middle of a
+    group first: they link with most of it.
     """
     links, pivots, reach = None, 1, (100 - percent) / 100 + 1e-9
-    left = members.withColumns({"part": F.col("doc"), "far": F.lit(None).cast("double")})
+    own = F.coalesce("own", F.lit(0))
+    left = members.join(_own_shingles(sets), "doc", "left").withColumns(
+        {"own": own, "part": F.col("doc"), "far": F.lit(None).cast("double"), "apart": F.lit(None).cast("long")}
+    )
     while True:
-        sizes = left.groupBy("region", "part").agg(F.count("*").alias("size"))
-        main = sizes.groupBy("region").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
-        left = materialised(left.join(main.filter("parts > 1").select("region", "main"), "region"))
+        left = left.withColumns(_bounds(percent))
+        sizes = left.groupBy("region", "part").agg(
+            F.count("*").alias("size"), F.min("alone").alias("least"), F.min("inner").alias("inmost"), F.count_if(F.col("apart").isNull()).alias("unknown")
+        )
+        main = sizes.groupBy("region").agg(
+            F.max_by("part", F.struct("size", "part")).alias("main"),
+            F.count("*").alias("parts"),
+            F.min("least").alias("least"),
+            F.when(F.sum("unknown") == 0, F.min("inmost")).alias("inmost"),
+        )
+        may_link = (F.col("alone") + F.col("least") <= 0) & F.coalesce(F.col("outer") + F.col("inmost") <= 0, F.lit(True))
+        left = materialised(left.join(main.filter("parts > 1").drop("parts"), "region").filter(may_link).drop("least", "inmost"))
         order = Window.partitionBy("region").orderBy(F.desc("weight"), "doc")
         chosen = materialised(
             left.filter("part <> main")
             .withColumn("turn", F.row_number().over(order))
             .filter(F.col("turn") <= pivots)
-            .select("region", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("part").alias("pivot_part"), F.col("far").alias("pivot_far"))
+            .select("region", F.col("doc").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in ("n", "part", "far", "alone", "outer", "inner")])
         )
         if chosen.isEmpty():
             return connected_components(links) if links is not None else None
         window = (
             (F.col("part") != F.col("pivot_part"))
+            & (F.col("alone") + F.col("pivot_alone") <= 0)
+            & F.coalesce(F.greatest(F.col("outer") + F.col("pivot_inner"), F.col("inner") + F.col("pivot_outer")) <= 0, F.lit(True))
             & (F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
             & (F.col("far").isNull() | F.col("pivot_far").isNull() | (F.abs(F.col("far") - F.col("pivot_far")) <= reach))
         )
@@ -193,9 +232,12 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         rest = left.drop("main").join(chosen.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
         if pivots == 1:
             first = chosen.select("region", "pivot").join(
-                compared.select("doc", "pivot", (1 - F.col("shared") / F.col("union")).alias("far")), "pivot"
+                compared.select(
+                    "doc", "pivot", (1 - F.col("shared") / F.col("union")).alias("far"), (F.col("union") - F.col("shared")).alias("apart")
+                ),
+                "pivot",
             )
-            rest = rest.drop("far").join(first.drop("pivot"), ["region", "doc"], "left")
+            rest = rest.drop("far", "apart").join(first.drop("pivot"), ["region", "doc"], "left")
         left = rest.join(names, ["region", "part"], "left").withColumn("part", F.least("part", "other")).drop("other")
         pivots *= GROWTH
 
