@@ -67,7 +67,7 @@ def usable_sessions(t: AccessTables) -> DataFrame:
     partitioning that the join with the requests needs, so that join adds no shuffle of sessions.
     """
     active_owners = t.accounts.filter(is_true("is_active")).select("user_id")
-    live = t.filtered("auth_sessions", is_true("is_active")).join(active_owners, "user_id", "left_semi")
+    live = t.raw("auth_sessions").filter(is_true("is_active")).join(active_owners, "user_id", "left_semi")
     return live.groupBy("token").agg(
         F.max("expires_at").alias("latest_expiry"),
         F.max_by(F.struct("user_id", "session_id"), F.struct("expires_at", "session_id")).alias("owner"),
@@ -91,16 +91,18 @@ def authenticate(
     requests: DataFrame, t: AccessTables, token_col: str = "authorization", clock: str = "requested_at", sessions: DataFrame | None = None
 ) -> DataFrame:
     """Adds `auth_outcome` (missing_token, invalid_token, ok) and `auth_user_id` to each request, judged
-    at the request's own clock. NULL and empty headers never reach the join, so they form no hot key.
+    at the request's own clock. Requests without a token match no session; they are spread over the join by their
+    time, so they form no hot key.
 
     `sessions` may pass `usable_sessions(t)` computed once, for callers that authenticate many batches.
     """
     token = F.col(token_col)
     present = token.isNotNull() & (token != "")
     sessions = (usable_sessions(t) if sessions is None else sessions).withColumnRenamed("token", "_token")
-    candidates = requests.withColumn("_probe", F.when(present, token))
-    joined = candidates.join(sessions, F.col("_probe") == F.col("_token"), "left")
+    candidates = requests.withColumn("_probe", F.when(present, token).otherwise(F.col(clock).cast("string")))
+    joined = candidates.join(sessions, (F.col("_probe") == F.col("_token")) & present, "left")
     valid = is_true(F.col("latest_expiry") > F.col(clock))
+    present = F.coalesce(present, F.lit(False))
     outcome = F.when(~present, MISSING_TOKEN).when(~valid, INVALID_TOKEN).otherwise(OK)
     return joined.withColumns(
         {
@@ -148,7 +150,7 @@ def authorize(requests: DataFrame, t: AccessTables, sessions: DataFrame | None =
 
 
 def guarded_requests(t: AccessTables) -> DataFrame:
-    return R.routed(t.http_requests, *R.GUARDED_ROUTES)
+    return t.requests_to(*R.GUARDED_ROUTES)
 
 
 def authorize_requests(t: AccessTables) -> DataFrame:
@@ -177,7 +179,7 @@ def authenticate_requests(t: AccessTables) -> DataFrame:
 
 def validate_tokens_as_of(t: AccessTables, as_of: datetime) -> DataFrame:
     """Each distinct presented token and whether it is valid at `as_of`."""
-    tokens = t.http_requests.select(F.col("authorization").alias("token")).filter(F.col("token").isNotNull()).distinct()
+    tokens = t.raw("http_requests").select(F.col("authorization").alias("token")).filter(F.col("token").isNotNull()).distinct()
     return check_tokens(tokens, t, as_of).select("token", "is_valid")
 
 

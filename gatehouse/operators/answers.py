@@ -21,7 +21,7 @@ from gatehouse.sources.tables import AccessTables
 
 def allowed_requests(t: AccessTables, route: str) -> DataFrame:
     """Requests of one route whose authorization outcome is allowed."""
-    decided = A.authorize(R.routed(t.http_requests, route), t)
+    decided = A.authorize(t.requests_to(route), t)
     return decided.filter(F.col("outcome") == A.ALLOWED).drop("outcome")
 
 
@@ -100,7 +100,7 @@ def answer_permission_list_requests(t: AccessTables) -> DataFrame:
 
 
 def answer_profile_requests(t: AccessTables) -> DataFrame:
-    authed = A.authenticate(R.routed(t.http_requests, R.PROFILE), t).select("request_id", "auth_outcome", "auth_user_id")
+    authed = A.authenticate(t.requests_to(R.PROFILE), t).select("request_id", "auth_outcome", "auth_user_id")
     owners = authed.filter(F.col("auth_user_id").isNotNull()).select(F.col("auth_user_id").alias("user_id")).distinct()
     profiles = Rep.with_roles(t.accounts.join(owners, "user_id", "left_semi").select(*Rep.PROFILE_COLUMNS), t)
     out = authed.join(profiles, F.col("auth_user_id") == F.col("user_id"), "left")
@@ -108,7 +108,7 @@ def answer_profile_requests(t: AccessTables) -> DataFrame:
 
 
 def answer_login_history_requests(t: AccessTables, n: int = S.HISTORY_LIMIT) -> DataFrame:
-    authed = A.authenticate(R.routed(t.http_requests, R.HISTORY), t).filter(F.col("auth_outcome") == A.OK)
+    authed = A.authenticate(t.requests_to(R.HISTORY), t).filter(F.col("auth_outcome") == A.OK)
     owners = authed.select(F.col("auth_user_id").alias("user_id")).distinct()
     history = Rep.recent_logins(t.login_journal.join(owners, "user_id", "left_semi"), n)
     out = authed.select("request_id", F.col("auth_user_id").alias("user_id")).join(history, "user_id", "inner")

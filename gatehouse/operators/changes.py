@@ -58,14 +58,14 @@ def apply_defaults(df: DataFrame, defaults: dict[str, str] = ACCOUNT_DEFAULTS, c
     return df.withColumns(fills)
 
 
-def signup_rows(requests: DataFrame) -> DataFrame:
+def signup_rows(t: AccessTables) -> DataFrame:
     """Register requests with parsed bodies."""
-    return R.with_body(R.routed(requests, R.REGISTER))
+    return R.with_body(t.requests_to(R.REGISTER))
 
 
 def apply_column_defaults(t: AccessTables) -> DataFrame:
     """New account rows built from register bodies, defaults filled."""
-    rows = signup_rows(t.http_requests).filter(~F.col("malformed")).select("request_id", "requested_at", "email", "last_name", "first_name")
+    rows = signup_rows(t).filter(~F.col("malformed")).select("request_id", "requested_at", "email", "last_name", "first_name")
     return apply_defaults(rows).select("request_id", "email", "last_name", "first_name", "is_active", "created_at", "updated_at")
 
 
@@ -75,7 +75,7 @@ def check_required(batch: DataFrame, cols=("email", "password")) -> DataFrame:
 
 
 def check_required_fields(t: AccessTables) -> DataFrame:
-    rows = R.with_body(R.routed(t.http_requests, R.REGISTER, R.LOGIN)).filter(~F.col("malformed"))
+    rows = R.with_body(t.requests_to(R.REGISTER, R.LOGIN)).filter(~F.col("malformed"))
     flagged = check_required(rows).filter(F.col("missing_email") | F.col("missing_password"))
     route = F.when(F.col("route") == R.REGISTER, "register").otherwise("login")
     return flagged.select("request_id", route.alias("route"), "missing_email", "missing_password")
@@ -83,7 +83,7 @@ def check_required_fields(t: AccessTables) -> DataFrame:
 
 def assign_new_ids(t: AccessTables) -> DataFrame:
     """Journal ids for the complete login requests, above the journal's high-water mark."""
-    rows = check_required(R.with_body(R.routed(t.http_requests, R.LOGIN)).filter(~F.col("malformed")))
+    rows = check_required(R.with_body(t.requests_to(R.LOGIN)).filter(~F.col("malformed")))
     complete = rows.filter(~F.col("missing_email") & ~F.col("missing_password")).select(*ORDER)
     start = high_water_mark(t.raw("login_journal"), "log_id")
     return assign_ids(complete, ORDER, start, "log_id").select("request_id", "log_id")
@@ -104,7 +104,7 @@ def register_users(t: AccessTables, cost: dict | None = None) -> BatchResult:
     address, or one created earlier in the batch), invalid (format or length), created. An invalid
     request does not claim its address; the first valid one does.
     """
-    rows = check_required(signup_rows(t.http_requests))
+    rows = check_required(signup_rows(t))
     complete = ~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password")
     rows = rows.withColumns({"_complete": complete, "_valid": complete & F.coalesce(valid_signup(F.col("email"), F.col("last_name"), F.col("first_name")), F.lit(False))})
     existing = t.accounts.filter(F.col("email").isNotNull()).select(F.col("email").alias("_e")).distinct().withColumn("_taken", F.lit(True))
@@ -128,10 +128,11 @@ def register_users(t: AccessTables, cost: dict | None = None) -> BatchResult:
     )
     judged = judged.withColumn("outcome", outcome).drop("_e", "_taken", "_ce", "_first")
     start = high_water_mark(t.raw("accounts"), "user_id")
-    created = assign_ids(judged.filter(F.col("outcome") == "created"), ORDER, start, "user_id")
-    outcomes = judged.filter(F.col("outcome") != "created").withColumn("user_id", F.lit(None).cast("bigint")).unionByName(
-        created, allowMissingColumns=True
-    ).select("request_id", "outcome", "user_id")
+    # Numbering stores its rows, so it gets no passwords: they come from the log again, to be hashed.
+    accepted = judged.filter(F.col("outcome") == "created")
+    numbered = assign_ids(accepted.select(*ORDER), ORDER, start, "user_id").select("request_id", "user_id")
+    created = accepted.join(numbered, "request_id")
+    outcomes = judged.select("request_id", "outcome").join(numbered, "request_id", "left")
     new_accounts = hash_credentials(created.select("user_id", "requested_at", "request_id", "email", "password", "last_name", "first_name"), cost=cost)
     new_accounts = apply_defaults(new_accounts).select(*S.ACCOUNTS.fieldNames())
     roles = assign_default_role(created.select("user_id", "requested_at"), t)
@@ -139,7 +140,7 @@ def register_users(t: AccessTables, cost: dict | None = None) -> BatchResult:
         outcomes,
         {
             "accounts": t.accounts.unionByName(new_accounts),
-            "account_roles": t.raw("account_roles").unionByName(roles),
+            "account_roles": t.deduplicated("account_roles").unionByName(roles),
         },
     )
 
@@ -153,8 +154,8 @@ def assign_default_role(new_users: DataFrame, t: AccessTables, role: str = S.DEF
 # ---- Login ---------------------------------------------------------------------------------------
 
 
-def login_rows(requests: DataFrame) -> DataFrame:
-    return check_required(R.with_body(R.routed(requests, R.LOGIN)))
+def login_rows(t: AccessTables) -> DataFrame:
+    return check_required(R.with_body(t.requests_to(R.LOGIN)))
 
 
 def classify_logins(t: AccessTables, verify: bool = True, by_email: DataFrame | None = None) -> DataFrame:
@@ -165,7 +166,7 @@ def classify_logins(t: AccessTables, verify: bool = True, by_email: DataFrame |
     wrong_password, login_ok. Only attempts against an active account with a checkable hash are
     hashed.
     """
-    rows = login_rows(t.http_requests)
+    rows = login_rows(t)
     complete = ~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password")
     rows = rows.withColumn("_complete", complete)
     accounts = t.accounts.select(F.col("user_id").alias("_uid"), F.col("email").alias("_ae"), "password_hash", F.col("is_active").alias("_active"))
@@ -197,7 +198,7 @@ def classify_logins(t: AccessTables, verify: bool = True, by_email: DataFrame |
 
 def verify_passwords(t: AccessTables) -> DataFrame:
     """password_ok of complete login requests against an active account (lowest id per address)."""
-    rows = login_rows(t.http_requests).filter(~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password"))
+    rows = login_rows(t).filter(~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password"))
     matched = lookup_by_email(rows, t.accounts, "email").filter(F.col("user_id").isNotNull()).drop("matches")
     accounts = t.accounts.filter(A.is_true("is_active")).select(F.col("user_id").alias("_uid"), "password_hash")
     active = matched.join(accounts, F.col("user_id") == F.col("_uid"), "inner")
@@ -206,7 +207,7 @@ def verify_passwords(t: AccessTables) -> DataFrame:
 
 def hash_passwords(t: AccessTables, cost: dict | None = None) -> DataFrame:
     """Hashes of the sign-up passwords; the plaintext is dropped."""
-    rows = signup_rows(t.http_requests).filter(~F.col("malformed") & ~is_blank("password"))
+    rows = signup_rows(t).filter(~F.col("malformed") & ~is_blank("password"))
     return hash_credentials(rows.select("request_id", "password"), cost=cost).select("request_id", "password_hash")
 
 
@@ -268,8 +269,8 @@ def process_logins(t: AccessTables) -> BatchResult:
     return BatchResult(
         classified.select("request_id", "outcome", "user_id"),
         {
-            "auth_sessions": t.raw("auth_sessions").unionByName(sessions),
-            "login_journal": t.raw("login_journal").unionByName(journal),
+            "auth_sessions": t.auth_sessions.unionByName(sessions),
+            "login_journal": t.login_journal.unionByName(journal),
         },
     )
 
@@ -279,7 +280,7 @@ def process_logins(t: AccessTables) -> BatchResult:
 
 def logout_sessions(t: AccessTables) -> BatchResult:
     """Closes the session of each valid token, first request per token only, and journals it."""
-    rows = R.routed(t.http_requests, R.LOGOUT)
+    rows = t.requests_to(R.LOGOUT)
     authed = A.authenticate(rows, t)
     ok = authed.filter(F.col("auth_outcome") == A.OK)
     first = ok.groupBy("authorization").agg(F.min(order_key()).alias("_first")).withColumnRenamed("authorization", "_tok")
@@ -295,7 +296,7 @@ def logout_sessions(t: AccessTables) -> BatchResult:
     judged = checkpointed(judged)
     closed = judged.filter(F.col("outcome") == "logout")
     tokens = closed.select(F.col("authorization").alias("_closed")).distinct()
-    sessions = t.raw("auth_sessions").join(tokens, F.col("token") == F.col("_closed"), "left").withColumn(
+    sessions = t.auth_sessions.join(tokens, F.col("token") == F.col("_closed"), "left").withColumn(
         "is_active", F.when(F.col("_closed").isNotNull(), F.lit(False)).otherwise(F.col("is_active"))
     ).drop("_closed")
     owners = t.accounts.select(F.col("user_id").alias("_owner"), F.col("email").alias("_email"))
@@ -313,7 +314,7 @@ def logout_sessions(t: AccessTables) -> BatchResult:
     )
     return BatchResult(
         judged.select("request_id", "outcome", "user_id", "session_id"),
-        {"auth_sessions": sessions, "login_journal": t.raw("login_journal").unionByName(journal)},
+        {"auth_sessions": sessions, "login_journal": t.login_journal.unionByName(journal)},
     )
 
 
@@ -328,7 +329,7 @@ def _flag_ok(kind: Column, text: Column) -> Column:
 def update_users(t: AccessTables) -> BatchResult:
     """Overwrites names and the active flag; an omitted field becomes NULL. Last valid request per
     account wins and sets `updated_at` to its time."""
-    rows = R.with_body(R.routed(t.http_requests, R.USER_UPDATE))
+    rows = R.with_body(t.requests_to(R.USER_UPDATE))
     decided = A.authorize(rows, t)
     long_name = F.coalesce(char_length("last_name") > 100, F.lit(False)) | F.coalesce(char_length("first_name") > 100, F.lit(False))
     bad = ~is_integer_text("id_text") | long_name | ~_flag_ok(F.col("actif_kind"), F.col("actif_text"))
@@ -377,7 +378,7 @@ def update_users(t: AccessTables) -> BatchResult:
 def delete_users(t: AccessTables) -> BatchResult:
     """Removes accounts; their memberships and sessions go with them and their journal rows are
     kept with user_id set to NULL. Authorization is judged on the snapshot before the batch."""
-    rows = R.routed(t.http_requests, R.USER_DELETE)
+    rows = t.requests_to(R.USER_DELETE)
     decided = A.authorize(rows, t)
     target = integer_value("id_text")
     known = t.accounts.select(F.col("user_id").alias("_known"), F.col("email").alias("_email"), F.col("last_name").alias("_last"), F.col("first_name").alias("_first_name"))
@@ -414,10 +415,10 @@ def delete_users(t: AccessTables) -> BatchResult:
 def cascade_user_delete(ids: DataFrame, t: AccessTables) -> dict[str, DataFrame]:
     """Removes the accounts, their memberships and sessions; detaches their journal rows."""
     return {
-        "accounts": t.raw("accounts").join(ids, "user_id", "left_anti"),
-        "account_roles": t.raw("account_roles").join(ids, "user_id", "left_anti"),
-        "auth_sessions": t.raw("auth_sessions").join(ids, "user_id", "left_anti"),
-        "login_journal": detach_user_logs(ids, t.raw("login_journal")),
+        "accounts": t.accounts.join(ids, "user_id", "left_anti"),
+        "account_roles": t.deduplicated("account_roles").join(ids, "user_id", "left_anti"),
+        "auth_sessions": t.auth_sessions.join(ids, "user_id", "left_anti"),
+        "login_journal": detach_user_logs(ids, t.login_journal),
     }
 
 

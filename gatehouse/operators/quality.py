@@ -183,13 +183,13 @@ def rule_counts(t: AccessTables) -> DataFrame:
 
 
 def failed_rules(t: AccessTables, table: str) -> DataFrame:
-    """The table's distinct rows with `rules`, the array of rule names each row breaks.
+    """The table's rows as stored with `rules`, the array of rule names each row breaks.
 
     Row rules (not_null, length, email_format) are column tests. A unique key fails on every row
-    sharing its value with another distinct row, so exact copies collapse to one clean row. A
+    sharing its value with another stored row, exact copies included. A
     reference fails on rows whose id has no parent; each reference is one left join on its key.
     """
-    rows = t.raw(table).distinct()
+    rows = t.raw(table)
     tags: list[Column] = []
     for tbl, column in S.REQUIRED_COLUMNS:
         if tbl == table:

@@ -112,21 +112,23 @@ def newest_first() -> list[Column]:
 def recent_logins(journal: DataFrame, n: int = S.HISTORY_LIMIT) -> DataFrame:
     """Each user's newest `n` journal rows with their rank.
 
-    A `rank <= n` filter on `row_number` becomes a WindowGroupLimit that keeps at most `n` rows per
+    Repeated stored rows share a rank and are dropped after the limit, on the partitioning that the ranks need anyway.
+    A `rank <= n` filter on `dense_rank` becomes a WindowGroupLimit that keeps at most `n` ranks per
     user in each map task before the shuffle, so a user with a large share of the journal sends
     only `n` rows per task. Rows without a user are dropped first: they would all hash together.
     """
     w = Window.partitionBy("user_id").orderBy(*newest_first())
     return (
         journal.filter(F.col("user_id").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
+        .withColumn("rank", F.dense_rank().over(w))
         .filter(F.col("rank") <= n)
+        .dropDuplicates(["user_id", "log_id"])
         .select("user_id", "rank", *[c for c in JOURNAL_COLUMNS if c != "user_id"])
     )
 
 
 def recent_logins_per_user(t: AccessTables, n: int = S.HISTORY_LIMIT) -> DataFrame:
-    return recent_logins(t.login_journal, n)
+    return recent_logins(t.raw("login_journal"), n)
 
 
 def accounts_by_email(accounts: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def lookup_by_email(emails: DataFrame, accounts: DataFrame, email_col: str = "at
 
 
 def lookup_accounts_by_email(t: AccessTables) -> DataFrame:
-    emails = t.login_journal.select("attempted_email").distinct()
+    emails = t.raw("login_journal").select("attempted_email").distinct()
     return lookup_by_email(emails, t.accounts).select("attempted_email", "user_id", "matches")
 
 
@@ -202,7 +204,7 @@ def account_total(t: AccessTables) -> DataFrame:
 
 def page_info(t: AccessTables) -> DataFrame:
     """Every distinct (page, limit) pair sent to the user list, with offsets and page counts."""
-    lists = R.page_params(R.routed(t.http_requests, R.USER_LIST)).select("page_raw", "limit_raw").distinct()
+    lists = R.page_params(t.requests_to(R.USER_LIST)).select("page_raw", "limit_raw").distinct()
     parsed = lists.withColumns(parse_page(F.col("page_raw"), F.col("limit_raw")))
     return page_numbers(parsed, account_total(t)).select(
         "page_raw", "limit_raw", "outcome", "page", "page_size", "row_offset", "total", "total_pages"
@@ -218,7 +220,7 @@ def detail_columns(t: AccessTables, ids: DataFrame) -> DataFrame:
 
 def user_details(t: AccessTables) -> DataFrame:
     """Each distinct id text of a detail request: ok with the account, not_found, or invalid."""
-    texts = R.routed(t.http_requests, R.USER_DETAIL).select("id_text").distinct()
+    texts = t.requests_to(R.USER_DETAIL).select("id_text").distinct()
     keyed = texts.withColumns({"id_ok": is_integer_text("id_text"), "user_id": integer_value("id_text")})
     found = detail_columns(t, keyed.filter(F.col("user_id").isNotNull()))
     return resolve_details(keyed, found).select(

@@ -8,6 +8,8 @@ JSON type of every value: a field counts as a string only when the JSON value is
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +97,21 @@ def with_routes(requests: DataFrame) -> DataFrame:
     )
 
 
+def on_routes(*routes: str) -> Column:
+    """True for requests of the given routes.
+
+    The plain conditions on the method and the start of the path say nothing new, but unlike the route they reach the
+    Parquet scan.
+    """
+    methods = sorted({route.split(" ")[0] for route in routes})
+    starts = sorted({route.split(" ")[1].split("{")[0] for route in routes})
+    start = reduce(lambda a, b: a | b, [F.col("path").startswith(s) for s in starts])
+    return F.col("method").isin(*methods) & start & route_of().isin(*routes)
+
+
 def routed(requests: DataFrame, *routes: str) -> DataFrame:
     """The requests of the given routes, with their route columns."""
-    return with_routes(requests).filter(F.col("route").isin(*routes))
+    return with_routes(requests.filter(on_routes(*routes)))
 
 
 def page_params(requests: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gatehouse import schema as S
 from gatehouse.session import checkpointed
+from gatehouse.sources import requests as R
 
 # The usual clock of reports over the snapshot.
 DEFAULT_AS_OF = datetime(2025, 3, 31, 12, 0, 0)
@@ -91,6 +92,13 @@ class AccessTables:
         df = self.raw(name).filter(condition)
         return df.dropDuplicates(list(key)) if key else df.distinct()
 
+    def requests_to(self, *routes: str) -> DataFrame:
+        """The requests of the given routes with their route columns, repeated stored rows once.
+
+        Other requests are left out before the log is shuffled, so their bodies are never moved.
+        """
+        return R.with_routes(self.filtered("http_requests", R.on_routes(*routes)))
+
     def deduplicated(self, name: str) -> DataFrame:
         key = S.ROW_KEYS.get(name)
         df = self.raw(name)

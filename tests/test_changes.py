@@ -48,7 +48,7 @@ def test_new_accounts_get_increasing_ids_and_the_default_role(spark, folder):
     assert accounts.join(created.select("user_id"), "user_id", "left_semi").filter(F.col("password_hash").startswith("scrypt$")).count() == len(ids)
     default = t.role_catalog.filter(F.col("role_name") == "user").count()
     # Stored memberships may already name ids above the high-water mark (orphans); count the added rows.
-    added = result.tables["account_roles"].count() - t.raw("account_roles").count()
+    added = result.tables["account_roles"].count() - t.raw("account_roles").distinct().count()
     assert added == len(ids) * default
 
 
@@ -60,7 +60,7 @@ def test_logouts_match_the_loop(spark, folder):
     want = sequential(t, RP.prepare(t))
     assert got == want
     closed = result.outcomes.filter("outcome = 'logout'").count()
-    added = result.tables["login_journal"].count() - t.raw("login_journal").count()
+    added = result.tables["login_journal"].count() - t.raw("login_journal").distinct().count()
     assert added == closed
 
 

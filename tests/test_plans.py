@@ -19,6 +19,19 @@ def test_authorization_reads_no_request_body(spark, sf_dir):
     assert schemas and all("body" not in line for line in schemas)
 
 
+def test_requests_are_routed_before_the_log_is_shuffled(spark, sf_dir):
+    from gatehouse.plans import changes
+
+    text = plan(changes.hash_passwords(spark, sf_dir))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert any("EqualTo(method,POST)" in line and "StringStartsWith(path,/api/auth/register)" in line for line in pushed)
+
+
+def test_history_needs_one_shuffle(spark, sf_dir):
+    tree = plan(P.recent_logins_per_user(spark, sf_dir)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+
+
 def test_history_is_limited_per_account_before_the_shuffle(spark, sf_dir):
     text = plan(P.recent_logins_per_user(spark, sf_dir))
     assert "WindowGroupLimit" in text
@@ -34,5 +47,5 @@ def test_open_session_reports_push_their_filters(spark, sf_dir):
 
 def test_the_permission_grid_broadcasts_the_catalog(spark, sf_dir):
     text = plan(P.check_permissions(spark, sf_dir))
-    assert "BroadcastNestedLoopJoin" in text or "CartesianProduct" not in text
+    assert "CartesianProduct" not in text
     assert "BroadcastExchange" in text

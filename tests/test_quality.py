@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.operators import quality as Q
 from gatehouse.plans import audits as P
@@ -25,8 +26,6 @@ def test_audit_matches_sql(spark, folder, job, sql):
 
 def test_email_rule_edge_cases(spark):
     from gatehouse.functions.text import email_is_valid
-    from pyspark.sql import functions as F
-
     cases = {
         "a.b@example.com": True,
         "A+tag@Sub.Example.ORG": True,
@@ -71,3 +70,16 @@ def test_write_snapshot_restarts_without_duplicates(spark, odd_dir, tmp_path):
     journal = spark.read.parquet(os.path.join(out, "login_journal.parquet"))
     assert journal.count() == journal.distinct().count()
     assert "log_date" in journal.columns
+
+
+def test_every_row_of_a_repeated_key_is_quarantined(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "audit")
+    P.audit_snapshot(spark, odd_dir, out)
+    bad = spark.read.parquet(os.path.join(out, "quarantine.parquet"))
+    for name, key in (("accounts", "user_id"), ("login_journal", "log_id")):
+        stored = spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet"))
+        sizes = [r["count"] for r in stored.filter(f"{key} is not null").groupBy(key).count().collect()]
+        caught = bad.filter((bad.table_name == name) & F.array_contains("rules", f"unique:{key}")).count()
+        assert caught == sum(n for n in sizes if n > 1) > 0
+        clean = spark.read.parquet(os.path.join(out, "clean", f"{name}.parquet")).count()
+        assert clean + bad.filter(bad.table_name == name).count() == stored.count()
