@@ -25,9 +25,10 @@ def call_depths(calls: DataFrame) -> DataFrame:
     back = calls.groupBy("call_id").agg(F.min("depends_on").alias("up"))
     back = back.join(known.withColumnRenamed("call_id", "up").withColumn("known", F.lit(True)), "up", "left")
     back = materialised(back.select("call_id", F.when(F.col("known"), F.col("up")).alias("up"), F.when(F.col("known"), F.lit(1)).otherwise(0).cast("long").alias("depth")))
-    waiting = back.filter("up is not null").count()
+    waiting, total = back.filter("up is not null").count(), back.count()
     seen = 1
-    while waiting and seen <= waiting:
+    # Only a cycle keeps a call waiting for as many others as there are calls.
+    while waiting and seen < total:
         further = back.select(F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         back = materialised(
             back.join(further, "up", "left").select("call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))

@@ -17,7 +17,7 @@ from gatehouse.llm.piece_bpe import encode_and_decode
 from gatehouse.llm.queries import URL_RULES, tokenizer_file
 from gatehouse.llm.substrings import remove_repeated_passages
 from gatehouse.llm.token_counts import count_tokens
-from gatehouse.llm.tool_calls import link_tool_calls
+from gatehouse.llm.tool_calls import call_depths, link_tool_calls
 from gatehouse.llm.topk import top_inner_products
 from gatehouse.llm.toxicity import score_toxicity, train
 from gatehouse.llm.url_filter import judge_urls
@@ -175,6 +175,14 @@ def test_tool_calls_are_ordered_and_checked(spark):
     }
 
 
+def test_long_chains_of_calls_are_no_cycles(spark):
+    # Made-up calls: each waits for the one before.
+    for length in (3, 500):
+        chain = [(f"c{i}", f"c{i - 1}" if i else None) for i in range(length)]
+        depths = call_depths(spark.createDataFrame(chain, "call_id string, depends_on string")).collect()
+        assert {r.call_id: r.depth for r in depths} == {f"c{i}": i for i in range(length)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet")).select("doc_id", "toxic")
