@@ -7,7 +7,7 @@ is DataFrame operations, so a transcript of any number of calls is spread over t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.tables import materialised
@@ -16,50 +16,57 @@ from gatehouse.llm.tables import materialised
 JSON_TYPES = {"BIGINT": "integer", "STRING": "string", "BOOLEAN": "boolean", "DOUBLE": "number", "VOID": "null"}
 
 
+def _key(identifier: str) -> Column:
+    """A call's identifier within its conversation. As parts of a struct, null conversations are equal."""
+    return F.when(F.col(identifier).isNotNull(), F.struct("conv_id", F.col(identifier).alias("call_id")))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
-    """`call_id` and `depth`: how many calls a call waits for, one after the other; null in a cycle.
+    """`key` (`conv_id` and `call_id`) and `depth`: how many calls a call waits for, one after the other; null in a cycle.
 
-    Every round doubles the distance that a call looks back, so long chains take few rounds.
+    Every round doubles the distance that a call looks back, so long chains take few rounds. Different calls may share a key;
+    the key then waits for all that they depend on, and its depth is that of the longest chain.
     """
-    known = calls.select("call_id").distinct()
-    back = calls.groupBy("call_id").agg(F.min("depends_on").alias("up"))
-    back = back.join(known.withColumnRenamed("call_id", "up").withColumn("known", F.lit(True)), "up", "left")
-    back = materialised(back.select("call_id", F.when(F.col("known"), F.col("up")).alias("up"), F.when(F.col("known"), F.lit(1)).otherwise(0).cast("long").alias("depth")))
-    waiting, total = back.filter("up is not null").count(), back.count()
+    ups = calls.select(_key("call_id").alias("key"), _key("depends_on").alias("up")).distinct()
+    known = ups.select(F.col("key").alias("up"), F.lit(1).alias("more")).distinct()
+    longest = lambda df: materialised(df.groupBy("key", "up").agg(F.max("depth").alias("depth")))
+    back = longest(
+        ups.join(known, "up", "left").select("key", F.when(F.col("more").isNotNull(), F.col("up")).alias("up"), F.coalesce("more", F.lit(0)).cast("long").alias("depth"))
+    )
+    waiting, total = back.filter("up is not null").count(), known.count()
     seen = 1
     # Only a cycle keeps a call waiting for as many others as there are calls.
     while waiting and seen < total:
-        further = back.select(F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        back = materialised(
-            back.join(further, "up", "left").select("call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        )
+        further = back.select(F.col("key").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        back = longest(back.join(further, "up", "left").select("key", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
         waiting, seen = back.filter("up is not null").count(), seen * 2
-    return back.select("call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return back.groupBy("key").agg(F.when(F.count("up") == 0, F.max("depth")).alias("depth"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """Each call with its result, place and problems, and both as one line of canonical JSON.
 
     `calls`: `conv_id`, `turn`, `call_id`, `depends_on` (another call or null), `name` and `arguments` (JSON text). `results`:
-    `call_id` and `content`; of several for one call the least counts. `tools`: `name`, `parameter`, `type` (string, integer,
+    `conv_id`, `call_id` and `content`; of several for one call the least counts. `tools`: `name`, `parameter`, `type` (string, integer,
     number or boolean) and `required`. Returns `conv_id`, `call_id`, `position` in the conversation from 1, `problem` (null, or the
     first of: no_call_id, cycle, unknown_tool, malformed_arguments, missing_parameter, unknown_parameter, wrong_type, no_result)
     and `json`: keys in alphabetical order, no spaces, absent values left out.
 
-    Calls in a cycle come last. Repeated calls of one identifier count once, the least row. Calls without an identifier
-    stay, each with its problem, and have no result.
+    Identifiers hold within a conversation; rows without a `conv_id` are one conversation. Calls in a cycle come last. Calls that
+    are equal in every column count once; different calls of one identifier all stay and share its result. Calls without an
+    identifier stay, each with its problem, and have no result.
     """
     rows = calls.select("conv_id", "turn", "call_id", "depends_on", "name", "arguments")
-    one = rows.filter("call_id is not null").groupBy("call_id").agg(F.min(F.struct("conv_id", "turn", "depends_on", "name", "arguments")).alias("c"))
-    one = one.select("call_id", "c.*").unionByName(rows.filter("call_id is null"))
-    answers = results.filter("call_id is not null").groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    named = rows.filter("call_id is not null").distinct()
+    one = named.unionByName(rows.filter("call_id is null")).withColumn("key", _key("call_id"))
+    answers = results.filter("call_id is not null").groupBy(_key("call_id").alias("key")).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     declared = tools.filter("name is not null").groupBy("name").agg(
         F.collect_set(F.struct("parameter", "type")).alias("declared"), F.collect_set(F.when(F.col("required"), F.col("parameter"))).alias("needed")
     )
     value = F.try_parse_json("arguments")
     linked = (
-        one.join(answers, "call_id", "left")
-        .join(call_depths(one.filter("call_id is not null")), "call_id", "left")
+        one.join(answers, "key", "left")
+        .join(call_depths(named), "key", "left")
         .join(declared, "name", "left")
         .withColumns({"value": value, "given": F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(F.to_json(value), "map<string,variant>"))})
     )
@@ -81,6 +88,6 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         F.when(~F.forall(kinds, fits), "wrong_type"),
         F.when(F.col("answered").isNull(), "no_result"),
     )
-    order = Window.partitionBy("conv_id").orderBy(F.col("depth").asc_nulls_last(), "turn", "call_id", "name", "arguments")
+    order = Window.partitionBy("conv_id").orderBy(F.col("depth").asc_nulls_last(), "turn", "call_id", "name", "arguments", "depends_on")
     line = F.to_json(F.struct(F.coalesce("value", F.to_variant_object(F.struct(F.col("arguments").alias("text")))).alias("arguments"), F.col("content").alias("content"), F.col("call_id").alias("id"), "name"))
     return linked.select("conv_id", "call_id", F.row_number().over(order).alias("position"), problem.alias("problem"), line.alias("json"))

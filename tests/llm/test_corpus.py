@@ -164,7 +164,7 @@ def test_tool_calls_are_ordered_and_checked(spark):
     tools = [("find", "q", "string", True), ("find", "n", "integer", False)]
     got = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn int, call_id string, depends_on string, name string, arguments string"),
-        spark.createDataFrame([("a", "ok"), ("a", "ok")], "call_id string, content string"),
+        spark.createDataFrame([(1, "a", "ok"), (1, "a", "ok")], "conv_id long, call_id string, content string"),
         spark.createDataFrame(tools, "name string, parameter string, type string, required boolean"),
     ).collect()
     found = {r.call_id: r for r in got}
@@ -178,9 +178,26 @@ def test_tool_calls_are_ordered_and_checked(spark):
 def test_long_chains_of_calls_are_no_cycles(spark):
     # Made-up calls: each waits for the one before.
     for length in (3, 500):
-        chain = [(f"c{i}", f"c{i - 1}" if i else None) for i in range(length)]
-        depths = call_depths(spark.createDataFrame(chain, "call_id string, depends_on string")).collect()
-        assert {r.call_id: r.depth for r in depths} == {f"c{i}": i for i in range(length)}
+        chain = [(1, f"c{i}", f"c{i - 1}" if i else None) for i in range(length)]
+        depths = call_depths(spark.createDataFrame(chain, "conv_id long, call_id string, depends_on string")).collect()
+        assert {r.key.call_id: r.depth for r in depths} == {f"c{i}": i for i in range(length)}
+
+
+def test_conversations_may_reuse_identifiers(spark):
+    # Made-up calls; the third conversation has no id, and uses one identifier for two calls.
+    calls = [(c, t, f"call_{t}", f"call_{t - 1}" if t else None, "find", "{}") for c in (1, 2, None) for t in (0, 1)]
+    calls += [calls[0], (None, 2, "call_0", "call_1x", "find", "{}"), (None, 3, "call_1x", None, "find", "{}")]
+    results = [(c, f"call_{t}", f"{c} {t}") for c in (1, 2, None) for t in (0, 1)] + [(None, "call_1x", "x")]
+    got = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, depends_on string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("find", "q", "string", False)], "name string, parameter string, type string, required boolean"),
+    ).collect()
+    line = lambda name, content: f'{{"arguments":{{}},"content":"{content}","id":"{name}","name":"find"}}'
+    want = [(c, t + 1, None, line(f"call_{t}", f"{c} {t}")) for c in (1, 2) for t in (0, 1)]
+    none = [("call_1x", "x"), ("call_0", "None 0"), ("call_0", "None 0"), ("call_1", "None 1")]
+    want += [(None, at, None, line(*row)) for at, row in enumerate(none, 1)]
+    assert sorted(((r.conv_id, r.position, r.problem, r.json) for r in got), key=str) == sorted(want, key=str)
 
 
 def test_toxicity_on_held_out_texts(spark):
