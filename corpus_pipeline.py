@@ -17,16 +17,21 @@ from gatehouse.llm.piece_bpe import encode_and_decode
 from gatehouse.llm.queries import TOXIC_FROM, table, tokenizer_file
 from gatehouse.llm.substrings import remove_repeated_passages
 from gatehouse.llm.toxicity import score_toxicity, train
+from gatehouse.operators.ids import assign_ids
 from gatehouse.session import run_folder
 
 
-def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The documents with the texts of `changed` (`doc_id`, `new_text`); those left without words go."""
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, `row`, in the order of their ids: ids may be absent or repeated."""
+    return assign_ids(docs, ["doc_id", "text"], 0, "row")
+
+
+def _with_texts(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with their `new_text` where they have one; those that it leaves without words go."""
     text = F.coalesce("new_text", "text")
-    joined = docs.join(changed, "doc_id", "left").withColumn("text", text)
-    length = F.when(F.col("new_text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = joined.withColumn("n_chars", length).filter(F.col("new_text").isNull() | (F.trim("new_text") != ""))
-    return kept.select(*docs.columns)
+    length = F.when(F.col("new_text").isNull(), F.col("n_chars")).otherwise(F.length("new_text").cast(changed.schema["n_chars"].dataType))
+    kept = changed.filter(F.col("new_text").isNull() | (F.trim("new_text") != ""))
+    return kept.withColumns({"text": text, "n_chars": length}).select(*columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,21 +44,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    groups = join_near_copies(docs)
-    first = groups.filter("component_id = doc_id or component_id is null").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, F.equal_null(docs["doc_id"], first["doc_id"]), "left_semi")
+    rows = _numbered(docs)
+    groups = join_near_copies(rows.select(F.col("row").alias("doc_id"), "text"))
+    first = groups.filter("component_id = doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand earlier; those that had none keep their text as it is."""
-    changed = remove_repeated_passages(docs).filter("n_removed > 0")
-    return _with_texts(docs, changed.select("doc_id", F.col("kept_text").alias("new_text")))
+    rows = _numbered(docs)
+    changed = remove_repeated_passages(rows.select(F.col("row").alias("doc_id"), "text")).filter("n_removed > 0")
+    return _with_texts(rows.join(changed.select(F.col("doc_id").alias("row"), F.col("kept_text").alias("new_text")), "row", "left"), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that they share with test items."""
     found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), with_text=True).filter("n_hit > 0")
-    return _with_texts(docs, found.select("doc_id", F.col("clean_text").alias("new_text")))
+    return _with_texts(docs.join(found.select("doc_id", F.col("clean_text").alias("new_text")), "doc_id", "left"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
