@@ -59,8 +59,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that they share with test items."""
-    found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), with_text=True).filter("n_hit > 0")
-    return _with_texts(docs.join(found.select("doc_id", F.col("clean_text").alias("new_text")), "doc_id", "left"), docs.columns)
+    # All other columns travel in place of the id, so each text stays with its own document.
+    whole = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+    found = find_benchmark_passages(whole, table(spark, sf_dir, "benchmark"), with_text=True)
+    return _with_texts(found.select("doc_id.*", "text", F.col("clean_text").alias("new_text")), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

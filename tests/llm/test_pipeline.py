@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 
+PASSAGE = " ".join(f"p{i}" for i in range(30))
+
 
 @pytest.fixture
 def documents(spark):
@@ -17,3 +19,14 @@ def test_near_copies_of_documents_without_own_ids(spark, documents):
     kept = corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()
     assert sorted(r.text for r in kept) == texts
     assert {r.text: r.doc_id for r in kept}[texts[3]] == 7
+
+
+def test_passages_leave_documents_without_own_ids(spark, documents, tmp_path):
+    spark.createDataFrame([("item", PASSAGE)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = documents([(None, f"one {PASSAGE}"), (None, "two"), (7, f"three {PASSAGE}"), (7, "four"), (8, PASSAGE)])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, rows, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.text.strip(), r.n_chars == len(r.text)) for r in clean) == [
+        ("7", "four", True), ("7", "three", True), ("None", "one", True), ("None", "two", True)
+    ]
+    once = corpus_pipeline.drop_repeated_passages(spark, rows, "").collect()
+    assert sorted(r.text for r in once) == ["four", f"one {PASSAGE}", "three", "two"]
