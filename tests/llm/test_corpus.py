@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gatehouse.llm import class_model
 from gatehouse.llm.class_model import score_texts
 from gatehouse.llm.decontaminate import find_benchmark_passages
 from gatehouse.llm.jaccard import join_near_copies
@@ -123,6 +124,22 @@ def test_language_model_base_score_and_gain(spark):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_rarer_words_have_classes_of_their_own(spark, monkeypatch):
+    # Made-up texts: words of two kinds take turns, and all end alike.
+    pick = random.Random(3)
+    word = lambda kind: f"{kind}{pick.randrange(1500)}xx"
+    rows = [(i, " ".join(word("ab"[k % 2]) for k in range(100))) for i in range(2, 300)]
+    turns = [word("ab"[k % 2]) for k in range(200)]
+    rows += [(0, " ".join(turns)), (1, " ".join(turns[::2] + turns[1::2]))]
+    texts = frame(spark, rows).withColumn("held_out", F.col("doc_id") < 2)
+    score = {r.doc_id: r.score for r in score_texts(texts).collect()}
+    assert score[0] > score[1] + 20
+    # Words that meet their counts and classes in a join score the same.
+    monkeypatch.setattr(class_model, "HEAD", class_model.COMMON)
+    joined = {r.doc_id: r.score for r in score_texts(texts).collect()}
+    assert all(math.isclose(joined[i], score[i], abs_tol=1e-6) for i in score)
+
+
 def test_top_products_match_all_pairs(spark):
     pick = random.Random(2)
     rows = [(i, [pick.uniform(-1, 1) for _ in range(6)]) for i in range(400)] + [(i, [0.5] * 6) for i in range(400, 420)]
