@@ -18,3 +18,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def heavy_keys(df: DataFrame, key: str) -> list:
+    """The values of `key` that alone hold more rows than an evenly filled partition.
+
+    There can be no more of them than partitions, so the list stays small however large `df` is.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), key).limit(parts).collect()
+    total = df.select(key).count() if top else 0
+    return [row[key] for row in top if row["n"] * parts > total]
+
+
+def join_spread(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """`df` joined with `lookup` on `key = lookup_key`, without a task that gets all rows of one busy key.
+
+    Rows of heavy keys, and rows without a key, are dealt over all partitions by a hash of `spread_by`; the lookup's rows of
+    the heavy keys are repeated for each share. `lookup` needs few rows per key, and `how` is left, inner, left_semi or left_anti.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = heavy_keys(df, key)
+    share = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    busy = F.col(key).isNull() | (F.col(key).isin(heavy) if heavy else F.lit(False))
+    shares = F.explode(F.when(F.col(lookup_key).isin(heavy), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))) if heavy else F.lit(0)
+    left = df.withColumn("_share", F.when(busy, share).otherwise(0))
+    right = lookup.withColumn("_lookup_share", shares)
+    joined = left.join(right, (F.col(key) == F.col(lookup_key)) & (F.col("_share") == F.col("_lookup_share")), how)
+    return joined.drop("_share", "_lookup_share")

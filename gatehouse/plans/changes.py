@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import changes as C
+from gatehouse.operators.imports import import_exported_tables as judge_import
+from gatehouse.operators.seeds import seed_catalog as seed
 from gatehouse.session import run_folder
 from gatehouse.sources import snapshot as W
 from gatehouse.sources.tables import load_tables
@@ -57,6 +59,16 @@ def cascade_catalog_delete(spark: SparkSession, path: str, out_dir: str | None =
     return _write(spark, "cascade_catalog_delete", C.cascade_catalog_delete(load_tables(spark, path)), out_dir)
 
 
+def import_exported_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Loads exported tables into an empty store; writes what it takes and reports what it rejects or changes."""
+    return _write(spark, "import_exported_tables", judge_import(load_tables(spark, path)), out_dir)
+
+
+def seed_catalog(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The default roles' grants; writes the role catalog with the missing default roles."""
+    return _write(spark, "seed_catalog", seed(load_tables(spark, path)), out_dir)
+
+
 def classify_login_attempts(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every login request; nothing is written."""
     return C.classify_logins(load_tables(spark, path)).select("request_id", "outcome", "user_id")

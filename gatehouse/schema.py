@@ -187,3 +187,24 @@ HISTORY_LIMIT = 50
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 10
 DEFAULT_ROLE = "user"
+
+# The catalog that a new system starts with: roles in the order of their ids with their descriptions, permissions as
+# (resource, action), and the permissions that each role is granted.
+DEFAULT_ROLES = {
+    "admin": "Full administrative rights",
+    "moderator": "Moderates posts and comments",
+    "user": "Standard account",
+}
+DEFAULT_PERMISSIONS = [
+    ("users", "read"),
+    ("users", "write"),
+    ("users", "delete"),
+    ("posts", "read"),
+    ("posts", "write"),
+    ("posts", "delete"),
+]
+DEFAULT_GRANTS = {
+    "admin": ["read_users", "write_users", "delete_users", "read_posts", "write_posts", "delete_posts"],
+    "moderator": ["read_users", "read_posts", "write_posts", "delete_posts"],
+    "user": ["read_posts", "write_posts"],
+}
