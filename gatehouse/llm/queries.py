@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from gatehouse.llm.class_model import score_texts
 from gatehouse.llm.decontaminate import find_benchmark_passages
 from gatehouse.llm.jaccard import join_near_copies
+from gatehouse.llm.main_text import extract_main_text
 from gatehouse.llm.piece_bpe import encode_and_decode
 from gatehouse.llm.substrings import remove_repeated_passages
 from gatehouse.llm.token_counts import count_tokens
+from gatehouse.llm.token_links import align_tokenizers
 from gatehouse.llm.topk import top_inner_products
 from gatehouse.llm.toxicity import score_toxicity, train
 from gatehouse.llm.url_filter import judge_urls
@@ -102,3 +104,14 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """How many words of every document stand earlier in the corpus, and a digest of what is left."""
     left = remove_repeated_passages(table(spark, path, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Every page's article without what stands around it."""
+    return extract_main_text(table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_links(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer meet in every document."""
+    names = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(table(spark, path, "documents"), *names)
