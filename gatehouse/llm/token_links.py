@@ -3,7 +3,7 @@
 Models with different vocabularies can only be compared, distilled or merged where their tokens meet. Every token is an interval of
 bytes. All tokens of both tokenizers are sorted by their start, and a running maximum of their ends tells where no token reaches
 over a border: there a new group begins. Within the groups, tokens that overlap are linked. All of this runs on flat arrays over
-many texts at once.
+many words at once, and only once for each word that a worker meets.
 
 How good a link is depends on how often its two ids are linked in the whole corpus. A first pass writes each text's links, which are
 counted over all texts. The second pass looks the counts up: tasks receive those of the commonest pairs, whose number is limited,
@@ -36,7 +36,11 @@ from gatehouse.session import run_folder, ship_package
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The faster library overflows its stack on longer white space.
 LONG_SPACE = re.compile(r"\s{2000}")
-TEXTS, TEXT_BYTES = 500, 1 << 22
+# A space beside other white space, or at either end of a text, does not part two words.
+ODD_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+TEXTS, TEXT_BYTES = 500, 1 << 20
+# Links and words that a worker keeps.
+CACHED = 1 << 23
 # Pairs of ids whose counts every task receives, and links that are counted together.
 FREQUENT = 1_000_000
 COUNTED = 1 << 21
@@ -109,69 +113,102 @@ def align(starts: list[np.ndarray], ends: list[np.ndarray]) -> tuple[list[np.nda
 
 
 class Aligner:
-    """Both tokenizers with the tables that turn their ids into bytes, lengths and digits."""
+    """Both tokenizers, and the groups and links of the words that a worker has seen.
+
+    Neither tokenizer has a token that reaches over a space between two words, so a text's groups are those of its words. Texts with
+    other white space around their spaces, and all texts if a vocabulary has such tokens after all, are aligned as one word.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self.sides = ByteLevel(definition), Pieces(model)
+        self.by_words = not any(re.search(r"\S ", token.decode(errors="replace")) for side in self.sides for token in side.bytes)
         self.sizes = [np.array([len(b) for b in side.bytes], np.int64) for side in self.sides]
         most = max(len(side.bytes) for side in self.sides)
         # Every id as digits with what may follow it: the next token, the other tokenizer's tokens, the next group or nothing.
         self.digits = np.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(most)], object)
         self.most = most
-
-    def tokens(self, texts: list[str]) -> list[list[np.ndarray]]:
-        """Both tokenizers' ids for each text; none where their bytes are not the text after a space."""
-        left = [self.sides[0].encode(" " + text) for text in texts]
-        right = [np.array(ids, np.int64) for ids in self.sides[1].encode(texts)]
-        for i, text in enumerate(texts):
-            whole = (" " + text).encode()
-            for side, ids in zip(self.sides, (left[i], right[i]), strict=True):
-                if not text or b"".join(map(side.bytes.__getitem__, ids.tolist())) != whole:
-                    left[i] = right[i] = np.zeros(0, np.int64)
-                    break
-        return [left, right]
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.written: list[str] = []
+        self.pairs = np.zeros(0, np.int64)
+        # Tokens of both sides, groups, links, and whether the tokens give back the word.
+        self.counts = np.zeros((0, 5), np.int64)
+
+    def encode(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Both sides' ids of all words, the number of the word that each belongs to, and which words they give back."""
+        text = " ".join(words)
+        flat = [self.sides[0].encode(" " + text), np.array(self.sides[1].encode([text])[0], np.int64)]
+        raw = (" " + text).encode()
+        if all(b"".join(map(side.bytes.__getitem__, ids.tolist())) == raw for side, ids in zip(self.sides, flat, strict=True)):
+            ends = np.cumsum([len(word.encode()) + 1 for word in words])
+            return flat, [np.searchsorted(ends, np.cumsum(size[ids]), "left") for size, ids in zip(self.sizes, flat, strict=True)], np.ones(len(words), bool)
+        if len(words) == 1:
+            return [np.zeros(0, np.int64)] * 2, [np.zeros(0, np.int64)] * 2, np.zeros(1, bool)
+        half = len(words) // 2
+        (a, at_a, sound_a), (b, at_b, sound_b) = self.encode(words[:half]), self.encode(words[half:])
+        join = lambda x, y, add: [np.concatenate([i, j + add]) for i, j in zip(x, y, strict=True)]
+        return join(a, b, 0), join(at_a, at_b, half), np.concatenate([sound_a, sound_b])
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes and aligns new words, all that can stand side by side in one text."""
+        odd = [word for word in words if word[:1].isspace() or word[-1:].isspace() or not word]
+        plain = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
+        for some in ([plain] if plain else []) + [[word] for word in odd]:
+            flat, owner, sound = self.encode(some)
+            ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat, strict=True)]
+            starts = [end - size[x] for end, size, x in zip(ends, self.sizes, flat, strict=True)]
+            groups, a, b = align(starts, ends)
+            last = np.zeros(len(flat[0]), bool)
+            last[np.flatnonzero(np.diff(groups[0], append=-1))] = True
+            per_word = lambda x: np.bincount(x, minlength=len(some))
+            counts = [per_word(x) for x in owner]
+            self.number.update(zip(some, range(len(self.written), len(self.written) + len(some)), strict=True))
+            self.written += self.write(flat, groups, last, *map(np.cumsum, counts))
+            self.pairs = np.concatenate([self.pairs, flat[0][a] * len(self.sizes[1]) + flat[1][b]])
+            self.counts = np.concatenate([self.counts, np.column_stack([*counts, per_word(owner[0][last]), per_word(owner[0][a]), sound])])
+
+    def write(self, flat: list[np.ndarray], groups: list[np.ndarray], last: np.ndarray, *word_ends: np.ndarray) -> list[str]:
+        """Each word's groups as `a1,a2|b1;a3|b2`."""
+        # Group by group, first one side's tokens and then the other's.
+        order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
+        ends = np.zeros(len(flat[1]), np.int64)
+        ends[np.flatnonzero(np.diff(groups[1], append=-1))] = 2
+        ends[word_ends[1][word_ends[1] > 0] - 1] = 3
+        codes = np.concatenate([flat[0] + last * self.most, flat[1] + ends * self.most])[order]
+        marks = self.digits[codes].tolist()
+        cuts = [0, *(word_ends[0] + word_ends[1]).tolist()]
+        return ["".join(marks[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
 
     def links(self, texts: list[str], with_groups: bool) -> pa.RecordBatch:
-        ids = self.tokens(texts)
-        counts = [np.array([len(x) for x in side]) for side in ids]
-        flat = [np.concatenate(side) for side in ids]
-        ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat, strict=True)]
-        starts = [end - size[x] for end, size, x in zip(ends, self.sizes, flat, strict=True)]
-        groups, a, b = align(starts, ends)
-        owner = [np.repeat(np.arange(len(texts)), n) for n in counts]
-        pairs = flat[0][a] * len(self.sizes[1]) + flat[1][b]
-        n_links = np.bincount(owner[0][a], minlength=len(texts))
-        last = np.zeros(len(flat[0]), bool)
-        last[np.flatnonzero(np.diff(groups[0], append=-1))] = True
-        n_groups = np.bincount(owner[0][last], minlength=len(texts))
-        written = self.written(flat, groups, last, np.cumsum(counts[0]), np.cumsum(counts[1]))
+        if len(self.pairs) + 20 * len(self.written) > CACHED:
+            self.clear()
+        words = [([text] if not self.by_words or ODD_SPACE.search(text) else text.split(" ")) if text else [] for text in texts]
+        new = {word for own in words for word in own if word not in self.number}
+        if new:
+            self.learn(list(new))
+        sizes = np.array([len(own) for own in words], np.int64)
+        at = np.fromiter((self.number[word] for own in words for word in own), np.int64, int(sizes.sum()))
+        ends = np.cumsum(sizes)
+        sums = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.counts[at], axis=0)])
+        totals = sums[ends] - sums[ends - sizes]
+        sound = totals[:, 4] == sizes
+        totals[~sound] = 0
+        at = at[np.repeat(sound, sizes)]
+        places, cuts = at.tolist(), [0, *np.cumsum(sizes * sound).tolist()]
+        written = [";".join([self.written[i] for i in places[begin:end]]) for begin, end in zip(cuts, cuts[1:], strict=False)]
         digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in written]
-        offsets = np.concatenate([[0], np.cumsum(n_links)]).astype(np.int32)
-        columns = {
-            "n_a": pa.array(counts[0].astype(np.int64)),
-            "n_b": pa.array(counts[1].astype(np.int64)),
-            "n_groups": pa.array(n_groups.astype(np.int64)),
-            "n_links": pa.array(n_links.astype(np.int64)),
-            "groups_sha256": pa.array(digests, pa.string()),
-            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs)),
-        }
+        lengths = self.counts[at, 3]
+        begins = (np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[at]
+        pairs = self.pairs[np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+        offsets = np.concatenate([[0], np.cumsum(totals[:, 3])]).astype(np.int32)
+        columns = {name: pa.array(totals[:, i]) for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
+        columns |= {"groups_sha256": pa.array(digests, pa.string()), "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs))}
         if with_groups:
             columns["groups"] = pa.array(written, pa.string())
         return pa.RecordBatch.from_pydict(columns)
 
-    def written(self, flat: list[np.ndarray], groups: list[np.ndarray], last: np.ndarray, *text_ends: np.ndarray) -> list[str]:
-        """Each text's groups as `a1,a2|b1;a3|b2`."""
-        # Group by group, first one side's tokens and then the other's.
-        order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
-        ends = np.zeros(len(flat[1]), np.int64)
-        ends[np.flatnonzero(np.diff(groups[1], append=-1))] = 2
-        of_text = text_ends[1][text_ends[1] > 0] - 1
-        ends[of_text] = 3
-        codes = np.concatenate([flat[0] + last * self.most, flat[1] + ends * self.most])[order]
-        words = self.digits[codes].tolist()
-        cuts = [0, *(text_ends[0] + text_ends[1]).tolist()]
-        return ["".join(words[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
-
 
 @cache
 def _aligner(definition: Broadcast, model: Broadcast) -> Aligner:

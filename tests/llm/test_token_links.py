@@ -18,6 +18,8 @@ TEXTS = [
     "日本語 and emoji 😀",
     "a ▁ sign that only one side keeps",
     "x" * 3000 + " " * 5000 + "y",
+    " leading, double  and trailing spaces ",
+    "tabs\t and\n lines \n\n with spaces",
     " ",
     "",
     None,
