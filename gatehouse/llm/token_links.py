@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +40,9 @@ LONG_SPACE = re.compile(r"\s{2000}")
 ODD_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 TEXTS, TEXT_BYTES = 500, 1 << 20
 # Links and words that a worker keeps.
-CACHED = 1 << 23
-# Pairs of ids whose counts every task receives, and links that are counted together.
+CACHED = 6_000_000
+# Pairs of ids whose counts every task receives.
 FREQUENT = 1_000_000
-COUNTED = 1 << 21
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,19 +56,25 @@ class ByteLevel:
     """A byte-level BPE tokenizer whose special tokens are plain text, and the bytes of its tokens."""
 
     def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        self.definition = definition
         letters, model = byte_letters(), json.loads(definition)
-        special = {t["id"] for t in model["added_tokens"]}
-        self.bytes = [b""] * self.library.get_vocab_size()
-        for token, i in self.library.get_vocab().items():
-            self.bytes[i] = token.encode() if i in special else bytes(letters[c] for c in token)
-        ranks = {self.bytes[i]: i for i in range(len(self.bytes)) if i not in special}
+        special = {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+        ids = {i: bytes(letters[c] for c in token) for token, i in model["model"]["vocab"].items() if i not in special}
+        known = ids | special
+        self.bytes = [known.get(i, b"") for i in range(max(known) + 1)]
+        ranks = {token: i for i, token in ids.items()}
         # The faster library takes a merge's rank from its id, so ids must follow the merges.
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
         made = [model["model"]["vocab"][a + b] for a, b in merges]
         self.fast = tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}) if made == sorted(made) else None
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer's own library, which only odd texts need."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         if self.fast is None or LONG_SPACE.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int64)
@@ -235,27 +240,10 @@ def _linker(definition: Broadcast, model: Broadcast, with_groups: bool):
     return link
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-
-    def counted() -> pa.RecordBatch:
-        pairs, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times.astype(np.int64))], ["pair", "times"])
-
-    for batch in batches:
-        held.append(batch.column("pairs").flatten().to_numpy())
-        size += len(held[-1])
-        if size >= COUNTED:
-            yield counted()
-            held, size = [], 0
-    if held:
-        yield counted()
-
-
 def _look_up(frequent: Broadcast):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, best = frequent.value
-        for batch in batches:
+        for batch in slices(batches, TEXTS):
             own = batch.column("pairs")
             sizes, flat = own.value_lengths().to_numpy(), own.flatten().to_numpy()
             at = np.minimum(np.searchsorted(pairs, flat), max(0, len(pairs) - 1))
@@ -296,7 +284,7 @@ def align_tokenizers(documents: DataFrame, tokenizer_json: str, piece_model: byt
     links = spark.read.parquet(out)
 
     n_pieces = Pieces(piece_model).library.get_piece_size()
-    counts = links.select("pairs").mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    counts = links.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("times"))
     # An id meets at most the other vocabulary, so these windows are bounded by it.
     most = F.max("times").over(Window.partitionBy(F.col("pair") % n_pieces))
     table = os.path.join(os.path.dirname(out), "pairs.parquet")
