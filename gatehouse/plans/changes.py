@@ -7,6 +7,7 @@ new run folder under the shared checkpoint folder) and return the outcome rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.operators import changes as C
 from gatehouse.operators.imports import import_exported_tables as judge_import
@@ -111,3 +112,12 @@ def replay_request_log(spark: SparkSession, path: str, out_dir: str | None = Non
     from gatehouse.operators.replay import replay_request_log as replay
 
     return _write(spark, "replay_request_log", replay(load_tables(spark, path)), out_dir)
+
+
+def replay_chained_requests(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the log of clients that use the sessions their own logins opened; writes the snapshot, returns outcomes."""
+    from gatehouse.operators.replay import replay_request_log as replay
+
+    t = load_tables(spark, path)
+    log = t.raw("chained_requests").withColumn("authorization", F.lit(None).cast("string"))
+    return _write(spark, "replay_chained_requests", replay(t.with_frames(http_requests=log)), out_dir)

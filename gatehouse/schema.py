@@ -87,6 +87,16 @@ HTTP_REQUESTS = _schema(
     ("user_agent", StringType()),
 )
 
+# Requests of clients that use the session of an earlier login in the same log, which `login_id` names.
+CHAINED_REQUESTS = _schema(
+    ("request_id", LongType()),
+    ("requested_at", TimestampNTZType()),
+    ("method", StringType()),
+    ("path", StringType()),
+    ("login_id", LongType()),
+    ("body", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "accounts": ACCOUNTS,
     "account_roles": ACCOUNT_ROLES,
@@ -99,6 +109,9 @@ SCHEMAS: dict[str, StructType] = {
     "http_requests": HTTP_REQUESTS,
 }
 
+# Tables that only some snapshots hold.
+OPTIONAL_SCHEMAS = {"chained_requests": CHAINED_REQUESTS}
+
 # The seven tables of the stored model; grant_rules and http_requests are inputs to batch jobs.
 STORED_TABLES = (
     "accounts",
@@ -119,6 +132,7 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
     "login_journal": ("log_id",),
     "auth_sessions": ("session_id",),
     "http_requests": ("request_id",),
+    "chained_requests": ("request_id",),
 }
 
 # Columns declared NOT NULL, per table, in declaration order.

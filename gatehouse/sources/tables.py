@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Only the Parquet footer is read for the check; the scan itself then uses the declared schema,
     so column pruning and filter pushdown work as usual.
     """
-    declared = S.SCHEMAS[name]
+    declared = {**S.SCHEMAS, **S.OPTIONAL_SCHEMAS}[name]
     location = table_path(path, name)
     check_schema(name, spark.read.parquet(location).schema, declared)
     return spark.read.schema(declared).parquet(location)

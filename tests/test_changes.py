@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gatehouse.functions.text import is_integer_text, integer_value
 from gatehouse.operators import access as A
 from gatehouse.operators import changes as C
-from gatehouse.operators import replay as RP
 from gatehouse.sources import requests as R
 from gatehouse.sources.tables import load_tables
 from tests.conftest import data_root
@@ -32,7 +31,7 @@ def only(t, route):
 def test_registrations_match_the_loop(spark, folder):
     t = only(load_tables(spark, os.path.join(data_root(), folder)), R.REGISTER)
     got = {r.request_id: r.outcome for r in C.register_users(t, cost={"n": 2, "r": 1, "p": 1}).outcomes.collect()}
-    want = {k: v[0] for k, v in sequential(t, RP.prepare(t)).items()}
+    want = {k: v[0] for k, v in sequential(t).items()}
     assert got == want
 
 
@@ -57,7 +56,7 @@ def test_logouts_match_the_loop(spark, folder):
     t = only(load_tables(spark, os.path.join(data_root(), folder)), R.LOGOUT)
     result = C.logout_sessions(t)
     got = {r.request_id: (r.outcome, r.user_id) for r in result.outcomes.collect()}
-    want = sequential(t, RP.prepare(t))
+    want = sequential(t)
     assert got == want
     closed = result.outcomes.filter("outcome = 'logout'").count()
     added = result.tables["login_journal"].count() - t.raw("login_journal").distinct().count()
@@ -112,7 +111,7 @@ def test_deletions_remove_each_account_once_with_its_rows(spark, folder):
     for name in ("accounts", "account_roles", "auth_sessions"):
         assert result.tables[name].join(ids, "user_id", "left_semi").count() == 0
     journal = result.tables["login_journal"]
-    assert journal.count() == t.raw("login_journal").count()
+    assert journal.count() == t.login_journal.count()
     assert journal.join(ids, "user_id", "left_semi").count() == 0
 
 
@@ -121,9 +120,9 @@ def test_logins_issue_one_session_and_journal_row_each(spark, folder):
     t = load_tables(spark, os.path.join(data_root(), folder))
     result = C.process_logins(t)
     outcomes = result.outcomes
-    want = {k: v for k, v in sequential(only(t, R.LOGIN), RP.prepare(only(t, R.LOGIN))).items()}
+    want = {k: v for k, v in sequential(only(t, R.LOGIN)).items()}
     assert {r.request_id: (r.outcome, r.user_id) for r in outcomes.collect()} == want
     ok = outcomes.filter("outcome = 'login_ok'").count()
     judged = outcomes.filter(F.col("outcome").isin(*C.JOURNALED)).count()
-    assert result.tables["auth_sessions"].count() == t.raw("auth_sessions").count() + ok
-    assert result.tables["login_journal"].count() == t.raw("login_journal").count() + judged
+    assert result.tables["auth_sessions"].count() == t.auth_sessions.count() + ok
+    assert result.tables["login_journal"].count() == t.login_journal.count() + judged
