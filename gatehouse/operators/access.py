@@ -130,23 +130,20 @@ def has_permission(
 def authorize(requests: DataFrame, t: AccessTables, sessions: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Decides guarded requests: missing_token, invalid_token, forbidden or allowed.
 
-    Expects the route columns of `with_routes`. The permission join only sees requests that are
-    authenticated and need a permission; its keys are the owner and the needed pair. `sessions`
+    Expects the route columns of `with_routes`. The permission join matches on the owner and the needed pair. `sessions`
     and `pairs` may pass `usable_sessions(t)` and `allowed_pairs(t)` computed once.
     """
     authed = authenticate(requests, t, sessions=sessions)
-    checked = has_permission(
-        authed.withColumn("_check_user", F.when((F.col("auth_outcome") == OK) & F.col("resource").isNotNull(), F.col("auth_user_id"))),
-        t,
-        user_col="_check_user",
-        pairs=pairs,
-    )
+    needs = (F.col("auth_outcome") == OK) & F.col("resource").isNotNull()
+    # Requests that need no check ask for no permission, and are spread over the join by their time.
+    probes = {"_check_user": F.when(needs, F.col("auth_user_id")).otherwise(F.xxhash64("requested_at")), "_check_resource": F.when(needs, F.col("resource"))}
+    checked = has_permission(authed.withColumns(probes), t, user_col="_check_user", resource_col="_check_resource", pairs=pairs)
     outcome = (
         F.when(F.col("auth_outcome") != OK, F.col("auth_outcome"))
         .when(F.col("resource").isNotNull() & ~F.col("allowed"), FORBIDDEN)
         .otherwise(ALLOWED)
     )
-    return checked.withColumn("outcome", outcome).drop("_check_user", "allowed")
+    return checked.withColumn("outcome", outcome).drop("_check_user", "_check_resource", "allowed")
 
 
 def guarded_requests(t: AccessTables) -> DataFrame:

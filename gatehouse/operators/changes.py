@@ -20,7 +20,7 @@ from gatehouse.functions.text import char_length, email_is_valid, integer_value,
 from gatehouse.operators import access as A
 from gatehouse.operators.credentials import hash_credentials, verify_credentials
 from gatehouse.operators.ids import assign_ids, high_water_mark
-from gatehouse.operators.joins import broadcast_if_small
+from gatehouse.operators.joins import broadcast_if_small, join_spread
 from gatehouse.operators.reports import lookup_by_email
 from gatehouse.session import checkpointed
 from gatehouse.sources import requests as R
@@ -158,42 +158,39 @@ def login_rows(t: AccessTables) -> DataFrame:
     return check_required(R.with_body(t.requests_to(R.LOGIN)))
 
 
-def classify_logins(t: AccessTables, verify: bool = True, by_email: DataFrame | None = None) -> DataFrame:
+def login_accounts(accounts: DataFrame) -> DataFrame:
+    """(_account_email, user_id, password_hash, _active): the account that a login with each address reaches, the lowest id."""
+    row = F.struct("user_id", "password_hash", A.is_true("is_active").alias("_active"))
+    return accounts.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_account_email")).agg(F.min_by(row, "user_id").alias("a")).select("_account_email", "a.*")
+
+
+def classify_logins(t: AccessTables, accounts: DataFrame | None = None) -> DataFrame:
     """Every login request with `outcome`, the matched `user_id` and the attempted address.
 
     Outcomes, first that applies: malformed_body, missing_field, invalid (address over 255
     characters), unknown_email, account_disabled (false or NULL), invalid (hash not checkable),
     wrong_password, login_ok. Only attempts against an active account with a checkable hash are
-    hashed.
+    hashed. The log is read once and joined once, however many logins one address has.
+    `accounts` may pass `login_accounts(t.accounts)` computed once.
     """
     rows = login_rows(t)
-    complete = ~F.col("malformed") & ~F.col("missing_email") & ~F.col("missing_password")
-    rows = rows.withColumn("_complete", complete)
-    accounts = t.accounts.select(F.col("user_id").alias("_uid"), F.col("email").alias("_ae"), "password_hash", F.col("is_active").alias("_active"))
-    matched = lookup_by_email(rows.filter("_complete AND char_length(email) <= 255"), t.accounts, "email", by_email).drop("matches")
-    matched = matched.join(accounts, F.col("user_id") == F.col("_uid"), "left").drop("_uid", "_ae")
-    checkable = F.col("user_id").isNotNull() & A.is_true("_active") & is_scrypt_hash("password_hash")
-    to_verify = matched.filter(checkable)
-    if verify:
-        verified = verify_credentials(to_verify.select("request_id", "password", "password_hash")).select("request_id", "password_ok")
-    else:
-        verified = to_verify.select("request_id", F.lit(None).cast("boolean").alias("password_ok"))
-    decided = matched.join(verified, "request_id", "left")
-    outcome = (
-        F.when(F.col("user_id").isNull(), "unknown_email")
-        .when(~A.is_true("_active"), "account_disabled")
-        .when(~is_scrypt_hash("password_hash") | F.col("password_ok").isNull(), "invalid")
-        .when(~F.col("password_ok"), "wrong_password")
-        .otherwise("login_ok")
+    fault = (
+        F.when(F.col("malformed"), "malformed_body")
+        .when(F.col("missing_email") | F.col("missing_password"), "missing_field")
+        .when(char_length("email") > 255, "invalid")
     )
-    decided = decided.withColumn("outcome", outcome).select("request_id", "outcome", "user_id")
-    early = rows.join(decided.select("request_id"), "request_id", "left_anti").withColumn(
-        "outcome",
-        F.when(F.col("malformed"), "malformed_body").when(~F.col("_complete"), "missing_field").otherwise("invalid"),
+    rows = rows.select("request_id", "requested_at", "email", "password", fault.alias("fault"), F.when(fault.isNull(), F.col("email")).alias("_email"))
+    matched = join_spread(rows, login_accounts(t.accounts) if accounts is None else accounts, "_email", "_account_email", spread_by="request_id")
+    checkable = F.col("user_id").isNotNull() & F.col("_active") & is_scrypt_hash("password_hash")
+    to_verify = matched.withColumns({c: F.when(checkable, F.col(c)) for c in ("password", "password_hash")})
+    outcome = (
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("user_id").isNull(), "unknown_email")
+        .when(~F.col("_active"), "account_disabled")
+        .when(F.col("password_ok").isNull(), "invalid")
+        .otherwise(F.when(F.col("password_ok"), "login_ok").otherwise("wrong_password"))
     )
-    base = rows.select("request_id", "requested_at", "email")
-    judged = early.select("request_id", "outcome", F.lit(None).cast("bigint").alias("user_id")).unionByName(decided)
-    return judged.join(base, "request_id", "inner")
+    return verify_credentials(to_verify).select("request_id", outcome.alias("outcome"), "user_id", "requested_at", "email")
 
 
 def verify_passwords(t: AccessTables) -> DataFrame:

@@ -21,14 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def heavy_keys(df: DataFrame, key: str) -> list:
-    """The values of `key` that alone hold more rows than an evenly filled partition.
+    """The values of `key` that alone hold about as many rows as an evenly filled partition, or more.
 
-    There can be no more of them than partitions, so the list stays small however large `df` is.
+    There can be no more of them than partitions, so the list stays small however large `df` is. One pass estimates the counts
+    in every task, without a shuffle of the keys.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    top = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), key).limit(parts).collect()
-    total = df.select(key).count() if top else 0
-    return [row[key] for row in top if row["n"] * parts > total]
+    most = min(parts, 1000)
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {most})").alias("top"), F.count(F.lit(1)).alias("total")).first()
+    return [row["item"] for row in found["top"] if row["item"] is not None and row["count"] * parts > found["total"]]
 
 
 def join_spread(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, spread_by: str, how: str = "left") -> DataFrame:

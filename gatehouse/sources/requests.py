@@ -170,6 +170,8 @@ def with_body(requests: DataFrame) -> DataFrame:
     `has_*` columns tell whether the key is present (even as null), which decides whether a
     column default applies; `actif_kind` keeps the JSON type of `actif` for validation.
     """
+    # An object that repeats a key is still an object: the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = parsed_body(F.col("body"))
     staged = requests.withColumn("_v", v)
     v = F.col("_v")

@@ -62,6 +62,8 @@ def first_deliveries(batch: DataFrame, root: str, batch_id: int, key: str, time:
     rows = batch.dropDuplicates([key]).withColumn("_day", day)
     days = [row[0] for row in rows.select("_day").distinct().collect()]
     earlier = before(spark, root, DELIVERED, batch_id).filter(F.col("day").isin(days)).select("key")
-    fresh = checkpointed(rows.join(earlier, F.equal_null(rows[key], earlier["key"]), "left_anti"))
-    write_batch(fresh.select(F.col(key).alias("key"), F.col("_day").alias("day")), root, batch_id, "day")
-    return fresh.drop("_day")
+    # Only keys are stored: rows may hold passwords.
+    keys = rows.select(F.col(key).alias("key"), F.col("_day").alias("day"))
+    fresh = checkpointed(keys.join(earlier, F.equal_null(keys["key"], earlier["key"]), "left_anti"))
+    write_batch(fresh, root, batch_id, "day")
+    return rows.join(fresh.select(F.col("key").alias("_fresh")), F.equal_null(F.col(key), F.col("_fresh")), "left_semi").drop("_day")

@@ -18,7 +18,6 @@ from gatehouse import schema as S
 from gatehouse.operators import access as A
 from gatehouse.operators import changes as C
 from gatehouse.operators.ids import high_water_mark
-from gatehouse.operators.reports import accounts_by_email
 from gatehouse.session import checkpointed, ship_package
 from gatehouse.sources import requests as R
 from gatehouse.sources.tables import AccessTables
@@ -78,7 +77,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
     # The accounts are fixed for the life of the stream: deduplicated and grouped by address
     # once, so a micro-batch only joins its few requests with them.
     t = t.frozen("accounts")
-    by_email = checkpointed(accounts_by_email(t.accounts))
+    by_email = checkpointed(C.login_accounts(t.accounts))
     base = (
         high_water_mark(t.raw("auth_sessions"), "session_id")
         .crossJoin(high_water_mark(t.raw("login_journal"), "log_id").withColumnRenamed("start", "log_start"))
@@ -97,7 +96,7 @@ def process_login_stream(requests: DataFrame, t: AccessTables, out_dir: str, che
         session_start = max(base_session, issued["s"] or 0)
         log_start = max(base_log, issued["l"] or 0)
         batch_tables = t.with_frames(http_requests=batch)
-        classified = checkpointed(C.classify_logins(batch_tables, by_email=by_email))
+        classified = checkpointed(C.classify_logins(batch_tables, accounts=by_email))
         sessions = C.issue_sessions(classified, batch_tables, start=session_start)
         journal = C.record_logins(classified, batch_tables, start=log_start)
         changelog.write_batch(classified.select(*OUTCOMES.fieldNames()), folders["outcomes"], batch_id)

@@ -115,7 +115,7 @@ def test_login_stream_issues_one_session_and_journal_row_per_request(spark, tmp_
         lambda src, out, ck: Q.process_login_stream(folder_stream(spark, src, "http_requests", 1), t, out, ck),
     )
     outcomes = Q.read_login_outcomes(spark, out)
-    want = C.classify_logins(t, verify=True).select("request_id", "outcome", "user_id")
+    want = C.classify_logins(t).select("request_id", "outcome", "user_id")
     assert rows(outcomes) == rows(want)
     sessions = Q.read_issued(spark, out, "auth_sessions")
     journal = Q.read_issued(spark, out, "login_journal")
