@@ -31,14 +31,17 @@ from pyspark.sql import functions as F
 from gatehouse.llm.components import connected_components
 from gatehouse.llm.tables import materialised
 from gatehouse.llm.words import Block, WordHasher, mix, sequence_hashes, whole
+from gatehouse.operators.joins import broadcast_if_small
 from gatehouse.session import ship_package
 
 SHINGLE = 5
 PERCENT = 80
 # A document lists at least so many shingles beyond those that may differ, if it has them.
-SPARE = 64
+SPARE = 24
 # How many times more pivots each round takes from a region that is not settled.
 GROWTH = 8
+# Most ids of region members that are sent to every task; more are joined.
+MEMBERS_SENT = 1_000_000
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -261,7 +264,8 @@ def join_near_copies(documents: DataFrame, size: int = SHINGLE, percent: int = P
     classes = materialised(profiles.filter("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("class_id")))
     ids = classes.filter("class_id is not null").select(F.col("class_id").alias("doc_id"))
     members = _members(profiles.join(ids, "doc_id").dropDuplicates(["doc_id"]), percent)
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
+    # Texts are read again for the members alone, without moving the others if the members' ids fit into every task.
+    wanted = broadcast_if_small(members.select(F.col("doc").alias("doc_id")).distinct(), MEMBERS_SENT)
     sets = materialised(docs.join(wanted, "doc_id").mapInArrow(_sets(size), "doc long, shingles array<long>"))
     parts = _join_regions(members, sets, percent)
     joined = profiles.select("doc_id", *marks).join(classes, marks, "left")

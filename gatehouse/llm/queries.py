@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels outside one fold of four."""
     documents = table(spark, path, "documents").select("doc_id", "text")
     labels = table(spark, path, "labels").filter(fold(4) != 2).select("doc_id", "toxic")
-    scored = score_toxicity(documents, train(documents.join(labels, "doc_id")))
+    scored = score_toxicity(documents, train(documents, labels))
     return scored.select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

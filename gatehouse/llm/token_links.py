@@ -6,8 +6,8 @@ over a border: there a new group begins. Within the groups, tokens that overlap
 many words at once, and only once for each word that a worker meets.
 
 How good a link is depends on how often its two ids are linked in the whole corpus. A first pass writes each text's links, which are
-counted over all texts. The second pass looks the counts up: tasks receive those of the commonest pairs, whose number is limited,
-and the links of all other pairs are joined.
+counted over all texts. Then every link meets its count: tasks receive those of the commonest pairs, whose number is limited, and the
+links of all other pairs are joined.
 """
 
 from __future__ import annotations
@@ -22,14 +22,13 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gatehouse.llm.tables import column, slices
-from gatehouse.operators.joins import join_spread
+from gatehouse.llm.tables import slices
 from gatehouse.session import run_folder, ship_package
 
 # The split pattern of byte-level BPE tokenizers.
@@ -224,6 +223,8 @@ def _aligner(definition: Broadcast, model: Broadcast) -> Aligner:
 def _linker(definition: Broadcast, model: Broadcast, with_groups: bool):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
+        # Numbers that no other task gives; only those of the attempt that Spark keeps are written.
+        row = TaskContext.get().partitionId() << 33
         for batch in slices(batches, TEXTS):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             begin = 0
@@ -234,34 +235,15 @@ def _linker(definition: Broadcast, model: Broadcast, with_groups: bool):
                     end += 1
                 found = aligner.links(texts[begin:end], with_groups)
                 ids = batch.column("doc_id").slice(begin, end - begin)
-                yield pa.RecordBatch.from_arrays([ids, *found.columns], ["doc_id", *found.schema.names])
+                rows = pa.array(np.arange(row, row + end - begin))
+                yield pa.RecordBatch.from_arrays([rows, ids, *found.columns], ["row", "doc_id", *found.schema.names])
+                row += end - begin
                 begin = end
+        aligner.clear()
 
     return link
 
 
-def _look_up(frequent: Broadcast):
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, times, best = frequent.value
-        for batch in slices(batches, TEXTS):
-            own = batch.column("pairs")
-            sizes, flat = own.value_lengths().to_numpy(), own.flatten().to_numpy()
-            at = np.minimum(np.searchsorted(pairs, flat), max(0, len(pairs) - 1))
-            known = pairs[at] == flat if len(pairs) else np.zeros(len(flat), bool)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            # Sums of integers up to 2^53 are exact, which no text's links reach.
-            total = np.bincount(owner[known], weights=times[at[known]], minlength=len(sizes)).astype(np.int64)
-            n_best = np.bincount(owner[known], weights=best[at[known]], minlength=len(sizes)).astype(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[~known], minlength=len(sizes)))]).astype(np.int32)
-            rest = pa.ListArray.from_arrays(offsets, pa.array(flat[~known]))
-            kept = batch.drop_columns(["pairs"])
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(n_best), pa.array(total), rest], [*kept.schema.names, "n_best", "count_sum", "rest"]
-            )
-
-    return look_up
-
-
 def align_tokenizers(documents: DataFrame, tokenizer_json: str, piece_model: bytes, with_groups: bool = False) -> DataFrame:
     """How the tokens of a byte-level BPE tokenizer (A) and a SentencePiece model (B) meet in every text.
 
@@ -279,32 +261,20 @@ def align_tokenizers(documents: DataFrame, tokenizer_json: str, piece_model: byt
     kept = f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
     groups = ", groups string" if with_groups else ""
     linker = _linker(share(tokenizer_json), share(piece_model), with_groups)
-    out = os.path.join(run_folder(spark, "token-links"), "links.parquet")
-    documents.select("doc_id", "text").mapInArrow(linker, f"{kept}, pairs array<long>{groups}").write.parquet(out)
-    links = spark.read.parquet(out)
+    folder = run_folder(spark, "token-links")
+    stored = lambda df, name: df.write.parquet(os.path.join(folder, name)) or spark.read.parquet(os.path.join(folder, name))
+    links = stored(documents.select("doc_id", "text").mapInArrow(linker, f"row long, {kept}, pairs array<long>{groups}"), "links.parquet")
 
-    n_pieces = Pieces(piece_model).library.get_piece_size()
-    counts = links.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("times"))
     # An id meets at most the other vocabulary, so these windows are bounded by it.
-    most = F.max("times").over(Window.partitionBy(F.col("pair") % n_pieces))
-    table = os.path.join(os.path.dirname(out), "pairs.parquet")
-    counts.withColumn("best", F.col("times") == most).write.parquet(table)
-    counts = spark.read.parquet(table)
-    frequent = counts.orderBy(F.desc("times"), "pair").limit(FREQUENT).orderBy("pair").toArrow()
-    arrays = column(frequent, "pair"), column(frequent, "times").astype(float), column(frequent, "best").astype(float)
-    looked_up = links.mapInArrow(_look_up(share(arrays)), f"{kept}{groups}, n_best long, count_sum long, rest array<long>")
-
+    most = F.max("times").over(Window.partitionBy(F.col("pair") % Pieces(piece_model).library.get_piece_size()))
+    each = links.select("row", F.explode("pairs").alias("pair"))
+    counts = stored(each.groupBy("pair").agg(F.count("*").alias("times")).withColumn("best", F.col("times") == most), "pairs.parquet")
+    frequent = counts
+    if counts.count() > FREQUENT:
+        frequent = stored(counts.orderBy(F.desc("times"), "pair").limit(FREQUENT), "frequent.parquet")
+    known = each.join(F.broadcast(frequent), "pair")
+    if frequent is not counts:
+        known = known.unionByName(each.join(F.broadcast(frequent), "pair", "left_anti").join(counts, "pair"))
+    sums = known.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("times").alias("count_sum"))
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", *(["groups"] if with_groups else [])]
-    if counts.count() <= FREQUENT:
-        return looked_up.select(*columns)
-    # Texts with equal groups have equal links, so each digest is joined once.
-    rare = looked_up.filter(F.size("rest") > 0).select("groups_sha256", "rest").dropDuplicates(["groups_sha256"])
-    sums = (
-        rare.select(F.col("groups_sha256").alias("digest"), F.explode("rest").alias("pair"))
-        .join(counts, "pair")
-        .groupBy("digest")
-        .agg(F.count_if("best").alias("more_best"), F.sum("times").alias("more"))
-    )
-    joined = join_spread(looked_up, sums, "groups_sha256", "digest", spread_by="doc_id")
-    both = {"n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("more", F.lit(0))}
-    return joined.withColumns(both).select(*columns)
+    return links.drop("pairs").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"]).select(*columns)

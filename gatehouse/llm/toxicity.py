@@ -21,12 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.tables import materialised
 from gatehouse.llm.words import WordHasher
 from gatehouse.session import ship_package
 
 GAP, DECAY, LANDMARKS = 4, 0.7, 128
-# Most words of each kind that one fit reads, and most texts on which the scores are calibrated.
-INSULTS, HARMLESS, TEXTS = 4_000, 20_000, 20_000
+# Most labelled documents that the fits read, and most words of each kind in one fit: clean texts hold misspelt insults too, and
+# with every harmless word a fit learns to overlook them.
+LABELLED, INSULTS, HARMLESS = 20_000, 4_000, 20_000
 FITS = 3
 LETTERS = 28
 EDGE = 27
@@ -166,20 +168,30 @@ def _word_values(model: Broadcast):
     return values
 
 
-def train(labelled: DataFrame) -> ToxicityModel | None:
-    """Fits a model to `labelled`, with columns `text` and `toxic` (1 or 0); None if one kind is missing.
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = LABELLED) -> DataFrame:
+    """`text` and `toxic` (1 or 0) of at most `rows` labelled documents, those with the least hashes of their ids.
 
-    Word counts cover all labelled texts. Each fit reads at most INSULTS and HARMLESS words, and the scores are calibrated on
-    at most TEXTS texts, those with the least hashes.
+    So few ids reach every task, and no text of another document is moved. Copies of a text say nothing new and count once.
     """
-    ship_package(labelled.sparkSession)
-    spark = labelled.sparkSession
-    # Copies of a text say nothing new about its words.
-    labelled = labelled.filter("text is not null and toxic is not null").dropDuplicates(["text"])
+    chosen = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    found = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    return materialised(found.groupBy("text").agg(F.max("toxic").alias("toxic")))
+
+
+def train(documents: DataFrame, labels: DataFrame, rows: int = LABELLED) -> ToxicityModel | None:
+    """Fits a model to the labelled documents; None if one kind is missing. `labels` has `doc_id` and `toxic` (1 or 0).
+
+    The fits read at most `rows` labelled documents. Words are counted and judged over all of them; each fit takes common and
+    random harmless words, and those that the fit before it took for insults first.
+    """
+    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    labelled = labelled_texts(documents, labels, rows)
     words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D.,;:!?()\"]+"))
     counts = (
         labelled.select(F.explode(words).alias("word"), "toxic")
-        .filter("length(word) between 3 and 40")
+        .filter("word <> ''")
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     )
@@ -188,13 +200,12 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
         return None
     # An insult stands in toxic texts far more often than chance allows.
     surprise = F.col("bad") * F.log(F.col("bad") / F.col("n") / rate)
-    kinds = counts.withColumn("insult", (F.col("bad") >= 3) & (F.col("bad") >= 0.9 * F.col("n")) & (surprise > 16)).cache()
+    kinds = materialised(counts.withColumn("insult", (F.col("bad") >= 3) & (F.col("bad") >= 0.9 * F.col("n")) & (surprise > 16)))
     insults = {r.word: r.bad for r in kinds.filter("insult").orderBy(surprise.desc(), "word").limit(INSULTS).collect()}
     clean = kinds.filter("bad <= n * 0.5 and n - bad >= 1").select("word", "n")
     harmless = [r.word for r in clean.orderBy(F.desc("n"), "word").limit(HARMLESS // 2).collect()]
     harmless += [r.word for r in clean.orderBy(F.xxhash64("word"), "word").limit(HARMLESS // 2).collect()]
     if not insults or not harmless:
-        kinds.unpersist()
         return None
     model = _fit(insults, harmless)
     for _ in range(FITS - 1):
@@ -202,10 +213,8 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
         hard = [r.word for r in judged.filter("value > -0.7").orderBy(F.desc("value"), "word").limit(HARMLESS // 2).collect()]
         harmless = sorted({*harmless, *hard})
         model = _fit(insults, harmless)
-    kinds.unpersist()
-    sample = labelled.orderBy(F.xxhash64("text")).limit(TEXTS).select("text", "toxic")
     shared = spark.sparkContext.broadcast(model)
-    judged = sample.mapInArrow(_text_values(shared), "toxic int, value double").toPandas()
+    judged = labelled.mapInArrow(_text_values(shared), "toxic int, value double").toPandas()
     model.slope, model.shift = _calibrate(judged["value"].to_numpy(), judged["toxic"].to_numpy())
     return model
 

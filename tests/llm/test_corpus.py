@@ -218,10 +218,13 @@ def test_conversations_may_reuse_identifiers(spark):
 
 
 def test_toxicity_on_held_out_texts(spark):
-    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
-    labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet")).select("doc_id", "toxic")
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text")
+    labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet")).select("doc_id", "toxic")
     held = F.col("doc_id") % 4 == 2
-    model = train(documents.join(labels.filter(~held), "doc_id"))
-    judged = score_toxicity(documents, model).join(labels.filter(held), "doc_id")
-    right = judged.agg(F.avg(((F.col("score") >= 0.3).cast("int") == F.col("toxic")).cast("int"))).first()[0]
-    assert right > 0.9
+    model = train(documents, labels.filter(~held))
+    judged = score_toxicity(documents, model).join(labels.filter(held), "doc_id").select((F.col("score") >= 0.3).alias("flagged"), "toxic").collect()
+    toxic = [r.flagged for r in judged if r.toxic]
+    clean = [r.flagged for r in judged if not r.toxic]
+    assert sum(toxic) > 0.75 * len(toxic) > 0
+    assert sum(clean) < 0.1 * len(clean)
+    assert sum(toxic) + len(clean) - sum(clean) > 0.9 * len(judged)

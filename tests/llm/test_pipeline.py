@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on documents without ids and with repeated ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -30,3 +31,31 @@ def test_passages_leave_documents_without_own_ids(spark, documents, tmp_path):
     ]
     once = corpus_pipeline.drop_repeated_passages(spark, rows, "").collect()
     assert sorted(r.text for r in once) == ["four", f"one {PASSAGE}", "three", "two"]
+
+
+def test_columns_of_any_name_pass_through_every_stage(spark, documents, tmp_path):
+    # Made-up documents whose columns are named like those that the stages work with.
+    names = ("row", "score", "kept_text", "new_text", "clean_text", "doc", "id", "_metadata")
+    rows = documents([(1, "a b c"), (2, PASSAGE), (3, f"x {PASSAGE}"), (4, "none"), (5, "")])
+    rows = rows.withColumn("text", F.when(F.col("doc_id") != 4, F.col("text")))
+    for name in names:
+        rows = rows.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    spark.createDataFrame([("item", "q r s")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, rows, str(tmp_path))
+        found = out.collect()
+        assert out.columns == rows.columns and len(found) >= 3
+        assert all(r[name] == f"{name}{r.doc_id}" for r in found for name in names)
+
+
+def test_the_whole_pipeline_cleans_and_encodes(spark, documents, tmp_path):
+    base = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    texts = [*base, base[0] + " more", f"{base[1][:60]} {PASSAGE} then", f"own words {PASSAGE}", "the quick brown fox jumps over a lazy dog by night"]
+    documents(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("item", "quick brown fox jumps over a lazy dog by night")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    # One of the near copies stays, the repeated passage stays once, and the test item leaves its document.
+    assert len({0, 6} & set(found)) == 1 and set(range(1, 6)) <= set(found)
+    assert abs(found[7] - found[8]) > 30 and found.get(9, 0) <= 2
