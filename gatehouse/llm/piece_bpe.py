@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding with numpy merge rounds.
 
 The encoder repeats one step on many words at once: the symbols of all words lie in one flat array; every
-neighbouring pair is looked up; each word merges its best pair, the leftmost of equals; merged symbols are
+neighbouring pair is looked up; each word merges its best pair wherever it stands, from the left; merged symbols are
 compacted. It ends when no word has a pair left. This is the merge order of the library, so the ids are the same.
 
 A text is first cut wherever no piece of the vocabulary holds the two characters side by side, so no merge can
@@ -87,6 +87,34 @@ class PieceVocabulary:
         place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[place] == key, self.ranks[place], len(self.pieces)), self.merged[place]
 
+    def _together(self, at: np.ndarray, word: np.ndarray, symbols: np.ndarray, rank: np.ndarray, merged: np.ndarray) -> np.ndarray:
+        """Of the places of each word's best pair, those that merge in one round.
+
+        Overlapping pairs merge from the left. A merge that makes a still better pair with a neighbour is its word's last in
+        the round, as that pair comes before the places further right.
+        """
+        if len(at) < 2:
+            return at
+        number = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, number, 0))
+        at = at[(number - run) % 2 == 0]
+        followed = np.flatnonzero(word[at[1:]] == word[at[:-1]])
+        if not len(followed):
+            return at
+        place = at[followed]
+        # A following place is in the same word, so there is always a symbol on the right.
+        better = self._pairs(merged[place], symbols[place + 2])[0] < rank[place]
+        before = place - 1
+        beside = (before >= 0) & (word[before] == word[place])
+        adjoining = (followed > 0) & (at[followed - 1] == place - 2)
+        left = np.where(adjoining, merged[place - 2], symbols[before])
+        better |= beside & (self._pairs(left, merged[place])[0] < rank[place])
+        last = np.zeros(len(at), np.int64)
+        last[followed] = better
+        earlier = np.cumsum(last) - last
+        first = np.flatnonzero(np.diff(word[at], prepend=-1))
+        return at[earlier == np.repeat(earlier[first], np.diff(np.append(first, len(at))))]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all words, one after the other, and where each word's begin."""
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -102,8 +130,7 @@ class PieceVocabulary:
             # Words without a pair are complete and leave the arrays.
             live = spread < none
             done.append((word[~live], symbols[~live], letters[~live]))
-            at = np.flatnonzero(live & (rank == spread))
-            at = at[np.concatenate([[True], word[at][1:] != word[at][:-1]])] if len(at) else at
+            at = self._together(np.flatnonzero(live & (rank == spread)), word, symbols, rank, merged)
             symbols[at] = merged[at]
             live[at + 1] = False
             at = np.cumsum(live)[at] - 1
