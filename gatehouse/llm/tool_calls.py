@@ -11,10 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.tables import materialised
+from gatehouse.sources.requests import parsed_body
 
 # JSON types by the names that Spark gives variant values.
 JSON_TYPES = {"BIGINT": "integer", "STRING": "string", "BOOLEAN": "boolean", "DOUBLE": "number", "VOID": "null"}
 
+# The parts of a JSON text: strings, numbers, and what stands between them.
+TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+NUMBER = r"^-?([0-9]+)(?:\.([0-9]*?)0*)?(?:E(-?[0-9]+))?$"
+
+
+def _plain_number(token: Column) -> Column:
+    """A JSON number in plain digits, without an exponent or zeros at its end, so equal numbers are written alike."""
+    whole, part = F.regexp_extract(token, NUMBER, 1), F.regexp_extract(token, NUMBER, 2)
+    power = F.coalesce(F.regexp_extract(token, NUMBER, 3).try_cast("int"), F.lit(0))
+    point = F.length(whole) + power
+    digits = F.concat(F.repeat(F.lit("0"), 1 - point), whole, part, F.repeat(F.lit("0"), point - F.length(whole) - F.length(part)))
+    point = F.greatest(point, F.lit(1))
+    rest = F.substr(digits, point + 1)
+    size = F.concat(F.substr(digits, F.lit(1), point), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.concat(F.when(token.startswith("-") & digits.rlike("[1-9]"), "-").otherwise(""), size)
+
+
+def _plain_numbers(json: Column) -> Column:
+    """The JSON text with every number in plain digits; only texts that may hold another form are taken apart."""
+    tokens = F.transform(F.regexp_extract_all(json, F.lit(TOKEN), F.lit(0)), lambda t: F.when(t.rlike("^-?[0-9].*[.E]"), _plain_number(t)).otherwise(t))
+    return F.when(json.rlike(r"[0-9]\.[0-9]"), F.array_join(tokens, "")).otherwise(json)
+
 
 def _key(identifier: str) -> Column:
     """A call's identifier within its conversation. As parts of a struct, null conversations are equal."""
@@ -50,12 +73,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     `conv_id`, `call_id` and `content`; of several for one call the least counts. `tools`: `name`, `parameter`, `type` (string, integer,
     number or boolean) and `required`. Returns `conv_id`, `call_id`, `position` in the conversation from 1, `problem` (null, or the
     first of: no_call_id, cycle, unknown_tool, malformed_arguments, missing_parameter, unknown_parameter, wrong_type, no_result)
-    and `json`: keys in alphabetical order, no spaces, absent values left out.
+    and `json`: keys in alphabetical order, no spaces, numbers in plain digits, absent values left out.
+
+    Arguments are malformed unless they are one JSON object and nothing else; malformed ones stay in `json` as they were sent. Of
+    a key that an object repeats, the last value counts.
 
     Identifiers hold within a conversation; rows without a `conv_id` are one conversation. Calls in a cycle come last. Calls that
     are equal in every column count once; different calls of one identifier all stay and share its result. Calls without an
     identifier stay, each with its problem, and have no result.
     """
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = calls.select("conv_id", "turn", "call_id", "depends_on", "name", "arguments")
     named = rows.filter("call_id is not null").distinct()
     one = named.unionByName(rows.filter("call_id is null")).withColumn("key", _key("call_id"))
@@ -63,7 +90,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     declared = tools.filter("name is not null").groupBy("name").agg(
         F.collect_set(F.struct("parameter", "type")).alias("declared"), F.collect_set(F.when(F.col("required"), F.col("parameter"))).alias("needed")
     )
-    value = F.try_parse_json("arguments")
+    value = parsed_body(F.col("arguments"))
     linked = (
         one.join(answers, "key", "left")
         .join(call_depths(named), "key", "left")
@@ -90,4 +117,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     )
     order = Window.partitionBy("conv_id").orderBy(F.col("depth").asc_nulls_last(), "turn", "call_id", "name", "arguments", "depends_on")
     line = F.to_json(F.struct(F.coalesce("value", F.to_variant_object(F.struct(F.col("arguments").alias("text")))).alias("arguments"), F.col("content").alias("content"), F.col("call_id").alias("id"), "name"))
-    return linked.select("conv_id", "call_id", F.row_number().over(order).alias("position"), problem.alias("problem"), line.alias("json"))
+    return linked.select("conv_id", "call_id", F.row_number().over(order).alias("position"), problem.alias("problem"), _plain_numbers(line).alias("json"))

@@ -14,7 +14,7 @@ from gatehouse.llm import class_model
 from gatehouse.llm.class_model import score_texts
 from gatehouse.llm.decontaminate import find_benchmark_passages
 from gatehouse.llm.jaccard import join_near_copies
-from gatehouse.llm.piece_bpe import encode_and_decode
+from gatehouse.llm.piece_bpe import PieceVocabulary, encode_and_decode
 from gatehouse.llm.queries import URL_RULES, tokenizer_file
 from gatehouse.llm.substrings import remove_repeated_passages
 from gatehouse.llm.token_counts import count_tokens
@@ -112,6 +112,19 @@ def test_token_counts_and_pieces_equal_the_libraries(spark):
     assert coded == {i: (pieces.encode(t or ""), pieces.decode(pieces.encode(t or ""))) for i, t in rows}
 
 
+def test_long_words_without_spaces_take_few_rounds(monkeypatch):
+    # Made-up texts.
+    model, pick, rounds = tokenizer_file("piece_bpe_32k.model"), random.Random(4), []
+    pieces, vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model), PieceVocabulary(model)
+    texts = ["".join(pick.choice(letters) for _ in range(pick.randrange(1, 400))) for letters in ["x", "=-", "the", "banan", "aeinorst"] * 40]
+    ids, begins = vocabulary.encode_words(["▁" + t for t in texts])
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:], strict=False)] == [pieces.encode(t) for t in texts]
+    look_up = PieceVocabulary._pairs
+    monkeypatch.setattr(PieceVocabulary, "_pairs", lambda *a: rounds.append(1) or look_up(*a))
+    assert vocabulary.encode_words(["▁" + "x" * 50_000])[0].tolist() == pieces.encode("x" * 50_000)
+    assert len(rounds) < 100
+
+
 def test_language_model_base_score_and_gain(spark):
     rows = corpus()
     words = {i: [*SPACE.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None] for i, t in rows}
@@ -192,6 +205,31 @@ def test_tool_calls_are_ordered_and_checked(spark):
     }
 
 
+def test_arguments_are_one_object_with_canonical_numbers(spark):
+    # Made-up calls.
+    same = '{"q":[10,"1.0E1 \\" 1.50",0.015,-200,0]}'
+    texts = {
+        '{"q": [1e1, "1.0E1 \\" 1.50", 1.5e-2, -2E+2, -0.0]}': (None, same),
+        '{"q": [10.0, "1.0E1 \\" 1.50", 0.0150, -200, 0e5]}': (None, same),
+        '{"q": [1, 2], "q": 1.25e20}': (None, '{"q":125000000000000000000}'),
+        '{"q":"x"} junk': ("malformed_arguments", '{"text":"{\\"q\\":\\"x\\"} junk"}'),
+        '{"q":"x"}{"z":1}': ("malformed_arguments", '{"text":"{\\"q\\":\\"x\\"}{\\"z\\":1}"}'),
+        '{"q":"' + "1.5\\n" * 20000 + '"}': (None, '{"q":"' + "1.5\\n" * 20000 + '"}'),
+        None: ("malformed_arguments", None),
+    }
+    calls = [(1, i, f"c{i}", None, "find", text) for i, text in enumerate(texts)]
+    got = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, depends_on string, name string, arguments string"),
+        spark.createDataFrame([(1, c[2], "ok") for c in calls], "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("find", "q", None, False)], "name string, parameter string, type string, required boolean"),
+    )
+    found = {r.call_id: (None if r.problem == "wrong_type" else r.problem, r.json) for r in got.collect()}
+    for i, (problem, arguments) in enumerate(texts.values()):
+        assert found[f"c{i}"][0] == problem
+        if arguments:
+            assert found[f"c{i}"][1] == f'{{"arguments":{arguments},"content":"ok","id":"c{i}","name":"find"}}'
+
+
 def test_long_chains_of_calls_are_no_cycles(spark):
     # Made-up calls: each waits for the one before.
     for length in (3, 500):
