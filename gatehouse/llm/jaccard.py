@@ -40,7 +40,7 @@ PERCENT = 80
 SPARE = 24
 # How many times more pivots each round takes from a region that is not settled.
 GROWTH = 8
-# Most ids of region members that are sent to every task; more are joined.
+# Most ids of region members, or pairs of them, that are sent to every task; more are joined.
 MEMBERS_SENT = 1_000_000
 
 
@@ -129,6 +129,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(doc, pivot, shared, union) of each pair. Only the sets that the pairs name are moved."""
+    pivots = broadcast_if_small(pairs.select(F.col("pivot").alias("doc")).distinct(), MEMBERS_SENT)
+    of_pivots = sets.join(pivots, "doc").select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    both = sets.join(broadcast_if_small(pairs, MEMBERS_SENT), "doc").join(of_pivots, "pivot")
+    return both.mapInArrow(_compare, "doc long, pivot long, shared long, union long")
+
+
 def _members(representatives: DataFrame, percent: int) -> DataFrame:
     """(region, doc, n, weight): the documents of each region that has several.
 
@@ -217,14 +225,8 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
             & (F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
             & (F.col("far").isNull() | F.col("pivot_far").isNull() | (F.abs(F.col("far") - F.col("pivot_far")) <= reach))
         )
-        met = left.join(chosen, "region").filter(window).select("region", "doc", "part", "pivot", "pivot_part")
-        compared = materialised(
-            met.select("doc", "pivot")
-            .distinct()
-            .join(sets, "doc")
-            .join(sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-            .mapInArrow(_compare, "doc long, pivot long, shared long, union long")
-        )
+        met = materialised(left.join(chosen, "region").filter(window).select("region", "doc", "part", "pivot", "pivot_part"))
+        compared = materialised(_distances(materialised(met.select("doc", "pivot").distinct()), sets))
         linked = compared.filter(F.col("shared") * 100 >= F.col("union") * percent).select("doc", "pivot")
         found = linked.select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
         links = found if links is None else links.unionByName(found)
