@@ -117,16 +117,17 @@ def _newest(rows: pd.DataFrame, n: int, by: list[str] | None = None) -> pd.DataF
 
 
 # Rows a pre-reducing task buffers before it compacts to each account's newest rows.
-COMPACT_ROWS = 500_000
+COMPACT_ROWS = 100_000
 
 
 def _pre_reduce(n: int, compact_rows: int = COMPACT_ROWS):
     """Per input partition, keeps each account's `n` newest rows before the shuffle.
 
     A row outside an account's newest `n` within one partition is outside its newest `n` overall,
-    so this is a map-side combine: an account with a large share of a batch sends at most `n`
-    rows per task to the stateful step. Batches are buffered and compacted only when the buffer
-    exceeds `compact_rows`, so memory stays bounded without sorting the buffer on every batch.
+    so this is a map-side combine: an account with a large share of a batch sends few rows per
+    task to the stateful step. Batches are buffered and compacted only when the buffer exceeds
+    `compact_rows`. Rows of many accounts hardly get fewer that way; they are sent on, so memory
+    stays bounded however many accounts a partition has.
     """
 
     def reduce_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,6 +139,9 @@ def _pre_reduce(n: int, compact_rows: int = COMPACT_ROWS):
             if size > compact_rows:
                 kept = _newest(pd.concat(buffer, ignore_index=True), n, ["user_id"])
                 buffer, size = [kept], len(kept)
+                if size > compact_rows // 2:
+                    yield kept
+                    buffer, size = [], 0
         if size:
             yield _newest(pd.concat(buffer, ignore_index=True), n, ["user_id"])
 

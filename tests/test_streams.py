@@ -4,6 +4,7 @@ job's result, though later files deliver rows of earlier files a second time."""
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,22 @@ def test_recent_logins_keeps_the_newest_of_a_busy_account(spark, tmp_path):
     assert got.filter("user_id = 7").count() == 50
 
 
+def test_recent_logins_hold_few_rows_of_many_accounts():
+    taken = 0
+
+    def chunks():
+        nonlocal taken
+        for at in range(0, 1000, 10):
+            taken += 10
+            yield pd.DataFrame({"user_id": range(at, at + 10), "log_id": range(at, at + 10), "logged_at": pd.Timestamp("2025-01-01")})
+
+    sent = []
+    for part in J._pre_reduce(50, compact_rows=100)(chunks()):
+        sent += part["log_id"].tolist()
+        assert taken - len(sent) <= 110 and len(part) <= 110
+    assert sorted(sent) == list(range(1000))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_authorize_stream_decides_each_request_once(spark, tmp_path, folder):
     t = load_tables(spark, os.path.join(data_root(), folder))
