@@ -1,6 +1,7 @@
 """Physical plans keep the properties the operators rely on at scale."""
 
 from gatehouse.plans import reports as P
+from gatehouse.sources.tables import load_tables
 
 
 def plan(df) -> str:
@@ -49,3 +50,11 @@ def test_the_permission_grid_broadcasts_the_catalog(spark, sf_dir):
     text = plan(P.check_permissions(spark, sf_dir))
     assert "CartesianProduct" not in text
     assert "BroadcastExchange" in text
+
+
+def test_repeated_rows_meet_before_they_are_sorted(spark, sf_dir):
+    """A scan task passes its rows on; sorting them there would need memory for the task's whole part of the file."""
+    tree = plan(load_tables(spark, sf_dir).login_journal).split("\n\n")[0]
+    assert "Aggregate" in tree
+    below = tree[tree.rindex("Exchange"):]
+    assert "Sort" not in below and "Aggregate" not in below
