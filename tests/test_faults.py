@@ -3,9 +3,11 @@
 import base64
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse import schema as S
+from gatehouse.functions import scrypt
 from gatehouse.functions.scrypt import verify_one
 from gatehouse.operators import reports as Rep
 from gatehouse.sources import requests as R
@@ -33,6 +35,19 @@ def test_streams_lose_no_late_row_across_a_restart(spark, tmp_path):
     assert days == {"2025-01-10": 2, "2026-01-01": 1, "2024-12-01": 1}
 
 
+@pytest.mark.parametrize("installed", [True, False])
+def test_either_library_derives_the_same_keys(monkeypatch, installed):
+    if not installed:
+        monkeypatch.setattr(scrypt, "_sodium", lambda: None)
+    for password, cost in ((b"", (16, 1, 1)), (b"made up \x00 password", (1 << 14, 8, 1)), ("mot de passe inventé".encode(), (1024, 4, 3))):
+        n, r, p = cost
+        expected = hashlib.scrypt(password, salt=b"made up salt", n=n, r=r, p=p, dklen=40, maxmem=1 << 26)
+        assert scrypt.derive_key(password, b"made up salt", n, r, p, 40) == expected
+    for n, r, p in ((15, 8, 1), (1 << 16, 1, 1), (16, 0, 1), (1 << 30, 8, 1)):
+        with pytest.raises(ValueError):
+            scrypt.derive_key(b"pw", b"made up salt", n, r, p, 32)
+
+
 def test_a_costly_hash_is_checked():
     salt, n = b"made up salt", 1 << 20
     key = hashlib.scrypt(b"pw", salt=salt, n=n, r=8, p=1, dklen=32, maxmem=(1 << 31) - 2)
