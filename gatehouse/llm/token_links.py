@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ LONG_SPACE = re.compile(r"\s{2000}")
 # A space beside other white space, or at either end of a text, does not part two words.
 ODD_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 TEXTS, TEXT_BYTES = 500, 1 << 20
+# Words that are encoded together: the libraries take many times the memory of a text while they encode it.
+TOGETHER = 8_000
 # Links and words that a worker keeps.
 CACHED = 6_000_000
 # Pairs of ids whose counts every task receives.
@@ -159,7 +161,8 @@ class Aligner:
         """Encodes and aligns new words, all that can stand side by side in one text."""
         odd = [word for word in words if word[:1].isspace() or word[-1:].isspace() or not word]
         plain = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
-        for some in ([plain] if plain else []) + [[word] for word in odd]:
+        pairs, counted = [self.pairs], [self.counts]
+        for some in [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [[word] for word in odd]:
             flat, owner, sound = self.encode(some)
             ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat, strict=True)]
             starts = [end - size[x] for end, size, x in zip(ends, self.sizes, flat, strict=True)]
@@ -170,8 +173,9 @@ class Aligner:
             counts = [per_word(x) for x in owner]
             self.number.update(zip(some, range(len(self.written), len(self.written) + len(some)), strict=True))
             self.written += self.write(flat, groups, last, *map(np.cumsum, counts))
-            self.pairs = np.concatenate([self.pairs, flat[0][a] * len(self.sizes[1]) + flat[1][b]])
-            self.counts = np.concatenate([self.counts, np.column_stack([*counts, per_word(owner[0][last]), per_word(owner[0][a]), sound])])
+            pairs.append(flat[0][a] * len(self.sizes[1]) + flat[1][b])
+            counted.append(np.column_stack([*counts, per_word(owner[0][last]), per_word(owner[0][a]), sound]))
+        self.pairs, self.counts = np.concatenate(pairs), np.concatenate(counted)
 
     def write(self, flat: list[np.ndarray], groups: list[np.ndarray], last: np.ndarray, *word_ends: np.ndarray) -> list[str]:
         """Each word's groups as `a1,a2|b1;a3|b2`."""
@@ -214,15 +218,15 @@ class Aligner:
         return pa.RecordBatch.from_pydict(columns)
 
 
-@cache
-def _aligner(definition: Broadcast, model: Broadcast) -> Aligner:
-    """One for each worker and pair of tokenizers, kept from task to task."""
-    return Aligner(definition.value, model.value)
+@lru_cache(maxsize=1)
+def _aligner(definition: str, model: bytes) -> Aligner:
+    """A worker's only one, kept from task to task and from job to job while the tokenizers are the same."""
+    return Aligner(definition, model)
 
 
 def _linker(definition: Broadcast, model: Broadcast, with_groups: bool):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(definition, model)
+        aligner = _aligner(definition.value, model.value)
         # Numbers that no other task gives; only those of the attempt that Spark keeps are written.
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches, TEXTS):
@@ -240,6 +244,7 @@ def _linker(definition: Broadcast, model: Broadcast, with_groups: bool):
                 row += end - begin
                 begin = end
         aligner.clear()
+        pa.default_memory_pool().release_unused()
 
     return link
 

@@ -77,3 +77,16 @@ def test_no_documents_and_null_ids(spark):
     assert L.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *names).collect() == []
     twice = spark.createDataFrame([(None, "one two"), (None, "one two")], "doc_id long, text string")
     assert [(r.doc_id, r.n_links, r.count_sum) for r in L.align_tokenizers(twice, *names).collect()] == [(None, 2, 4)] * 2
+
+
+def test_a_worker_keeps_one_aligner_and_may_learn_words_in_parts(monkeypatch):
+    definition, model = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    aligner = L._aligner(definition, model)
+    # The same tokenizers read anew, as another job gets them.
+    assert L._aligner(tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")) is aligner
+    texts = [text or "" for text in TEXTS]
+    expected = aligner.links(texts, True)
+    aligner.clear()
+    monkeypatch.setattr(L, "TOGETHER", 2)
+    assert aligner.links(texts, True).equals(expected)
+    aligner.clear()
