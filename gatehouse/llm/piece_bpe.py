@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -27,6 +27,8 @@ from gatehouse.session import ship_package
 
 SPACE = "▁"
 CACHED = 500_000
+# Words that are encoded together; each takes several hundred bytes meanwhile.
+TOGETHER = 20_000
 # Words of more characters are cut first.
 LONG = 24
 # Documents whose words are encoded together.
@@ -182,13 +184,21 @@ class WordCodes(dict):
         """Encodes the words that are new."""
         if len(self) > CACHED:
             self.forget()
-        new = [word for word in words if word not in self]
+        unseen = [word for word in words if word not in self]
+        ids, begins = [self.ids], [self.begins]
+        for i in range(0, len(unseen), TOGETHER):
+            new = unseen[i : i + TOGETHER]
+            found, ends = self._encoded(new)
+            self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
+            begins.append(ends + begins[-1][-1])
+            ids.append(found)
+        self.ids, self.begins = np.concatenate(ids), np.concatenate(begins)
+
+    def _encoded(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and where each word's end."""
         parts = [self.vocabulary.cut(word) if len(word) > LONG else [word] for word in new]
         ids, begins = self.vocabulary.encode_words(list(chain.from_iterable(parts)))
-        ends = begins[np.cumsum([0, *map(len, parts)])]
-        self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
-        self.begins = np.concatenate([self.begins, ends[1:] + len(self.ids)])
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        return ids.astype(np.int32), begins[np.cumsum([*map(len, parts)])]
 
     def encode(self, words: list[str]) -> np.ndarray:
         """The ids of a text of known words."""
@@ -201,9 +211,9 @@ class WordCodes(dict):
         return self.ids[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1])]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _codes(model: bytes) -> WordCodes:
-    """One for each worker and model, kept from task to task."""
+    """A worker's only one. The vocabulary is kept from task to task, the words are not: other jobs need the memory."""
     return WordCodes(PieceVocabulary(model))
 
 
@@ -227,6 +237,8 @@ def _coder(model: Broadcast, with_ids: bool):
                 [*rest.columns, *(pa.array(c, k) for c, k in zip(columns, kinds, strict=False))],
                 [*rest.schema.names, *["n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"][: len(columns)]],
             )
+        codes.forget()
+        pa.default_memory_pool().release_unused()
 
     return code
 

@@ -5,12 +5,14 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gatehouse.llm import class_model
+from gatehouse.llm import class_model, piece_bpe
 from gatehouse.llm.class_model import score_texts
 from gatehouse.llm.decontaminate import find_benchmark_passages
 from gatehouse.llm.jaccard import join_near_copies
@@ -266,3 +268,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(toxic) > 0.75 * len(toxic) > 0
     assert sum(clean) < 0.1 * len(clean)
     assert sum(toxic) + len(clean) - sum(clean) > 0.9 * len(judged)
+
+
+def test_a_worker_forgets_the_encoded_words_after_a_task(monkeypatch):
+    monkeypatch.setattr(piece_bpe, "TOGETHER", 3)
+    model = tokenizer_file("piece_bpe_32k.model")
+    texts, pieces = [t for _, t in corpus()][:200], sentencepiece.SentencePieceProcessor(model_proto=model)
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    (coded,) = piece_bpe._coder(SimpleNamespace(value=model), True)(iter([batch]))
+    assert coded.column("ids").to_pylist() == [pieces.encode(t or "") for t in texts]
+    assert not piece_bpe._codes(model)
