@@ -14,6 +14,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,18 @@ def _pairs(batches: Iterator[pa.RecordBatch], head: Broadcast, rare: bool) -> It
     yield out(_merged([held, *waiting]))
 
 
-def _small(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.min_scalar_type(int(x.max())))
+def _planes(x: np.ndarray) -> np.ndarray:
+    """Numbers by byte, lowest first, with as many bytes as the largest needs: small ones take little room and compress well."""
+    width = (int(x.max()).bit_length() + 7) // 8 or 1
+    return np.ascontiguousarray(x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    kind = np.int32 if len(planes) < 4 else np.int64
+    out = planes[0].astype(kind)
+    for k, plane in enumerate(planes[1:], 1):
+        out |= plane.astype(kind) << 8 * k
+    return out
 
 
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +138,15 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
         before, word, n = (np.concatenate([column(b, c) for b in waiting]) for c in ("before", "word", "n"))
         own, other, n = np.concatenate([before, word]), np.concatenate([word, before]), np.concatenate([n, n])
-        place = own % SPAN + np.repeat([0, SPAN], len(word))
-        order = np.argsort(own // SPAN, kind="stable")
-        part = own[order] // SPAN
+        keys = own // SPAN * 2 * SPAN + own % SPAN + np.repeat([0, SPAN], len(word))
+        order = np.argsort(keys, kind="stable")
+        part, place, other, n = keys[order] // (2 * SPAN), keys[order] % (2 * SPAN), other[order], n[order]
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        pieces = [pickle.dumps(tuple(_small(x[o]) for x in (place, other, n))) for o in np.split(order, cuts[1:])]
+        # Places are in order, so the steps between them say the same in less room.
+        pieces = [
+            pickle.dumps((_planes(np.diff(place[a:b], prepend=0)), _planes(other[a:b]), _planes(n[a:b])))
+            for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True)
+        ]
         return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(pieces, pa.binary())], ["part", "packed"])
 
     waiting: list[pa.RecordBatch] = []
@@ -148,17 +163,40 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack(key: tuple, rows: pa.Table) -> pa.Table:
     """The neighbours of SPAN words: for each word those after it, then for each those before it, with their numbers."""
     pieces = [pickle.loads(x.as_py()) for x in rows.column("packed")]
-    place, other, n = (np.concatenate(x).astype(np.int64) for x in zip(*pieces, strict=True))
-    keys, n = _sum_by(place << 40 | other, n)
-    packed = pickle.dumps((np.searchsorted(keys >> 40, np.arange(2 * SPAN + 1)), _small(keys & ((1 << 40) - 1)), _small(n)))
+    keys = np.concatenate([np.cumsum(_numbers(steps), dtype=np.int64) << 40 | _numbers(other) for steps, other, _ in pieces])
+    keys, n = _sum_by(keys, np.concatenate([_numbers(n) for *_, n in pieces]))
+    packed = pickle.dumps((np.searchsorted(keys >> 40, np.arange(2 * SPAN + 1)), _planes(keys & ((1 << 40) - 1)), _planes(n)))
     return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "packed": pa.array([packed], pa.binary())})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+@dataclass
+class Neighbours:
+    """The neighbours of SPAN words from `base` on: those after each word stand at its place, those before it at its place + SPAN."""
+
+    base: int
+    bounds: np.ndarray
+    packed: tuple[np.ndarray, np.ndarray]
+
+    @cached_property
+    def other(self) -> np.ndarray:
+        return _numbers(self.packed[0])
+
+    @cached_property
+    def n(self) -> np.ndarray:
+        return _numbers(self.packed[1])
+
+    def of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The neighbours at these places: which of the places each belongs to, its id and its number."""
+        sizes = self.bounds[places + 1] - self.bounds[places]
+        at = np.arange(sizes.sum()) + np.repeat(self.bounds[places] - np.cumsum(sizes) + sizes, sizes)
+        return np.repeat(np.arange(len(places)), sizes), self.other[at], self.n[at]
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Neighbours]:
     for batch in batches:
         for part, packed in zip(batch.column("part").to_pylist(), batch.column("packed"), strict=True):
             bounds, other, n = pickle.loads(packed.as_py())
-            yield part * SPAN, np.repeat(np.arange(2 * SPAN), np.diff(bounds)), other, n
+            yield Neighbours(part * SPAN, bounds, (other, n))
 
 
 def word_neighbours(training: DataFrame, words: DataFrame, known: np.ndarray, ids: np.ndarray, end: int) -> DataFrame:
@@ -178,16 +216,32 @@ def word_neighbours(training: DataFrame, words: DataFrame, known: np.ndarray, id
     return materialised(packs.groupBy("part").applyInArrow(_pack, schema))
 
 
-def _transitions(neighbours: DataFrame, labels: np.ndarray, size: int) -> np.ndarray:
-    """How often a word of one label follows one of another."""
-    shared = neighbours.sparkSession.sparkContext.broadcast(labels)
+def _transitions(neighbours: DataFrame, labels: np.ndarray, size: int, old: np.ndarray | None = None) -> np.ndarray:
+    """How often a word of one label follows one of another; with `old` labels, by how much that has changed since them."""
+    shared = neighbours.sparkSession.sparkContext.broadcast((labels, old))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for base, place, other, n in _unpack(batches):
-            after = np.searchsorted(place, SPAN)
-            keys = shared.value[base + place[:after]].astype(np.int64) * size + shared.value[other[:after]]
-            keys, sums = _sum_by(keys, n[:after])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums)], ["pair", "n"])
+        labels, old = shared.value
+        sums = np.zeros(size * size, np.int64)
+
+        def add(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> None:
+            np.add.at(sums, labels[before].astype(np.int64) * size + labels[word], n)
+            if old is not None:
+                np.subtract.at(sums, old[before].astype(np.int64) * size + old[word], n)
+
+        for pack in _unpack(batches):
+            own = labels[pack.base : pack.base + SPAN]
+            words = np.arange(len(own)) if old is None else np.flatnonzero(own != old[pack.base : pack.base + SPAN])
+            if len(words):
+                row, other, n = pack.of(words)
+                add(pack.base + words[row], other, n)
+                if old is not None:
+                    # Pairs of two changed words are counted with the first.
+                    row, other, n = pack.of(words + SPAN)
+                    alone = labels[other] == old[other]
+                    add(other[alone], pack.base + words[row[alone]], n[alone])
+        pairs = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sums[pairs])], ["pair", "n"])
 
     counted = neighbours.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     shared.destroy()
@@ -253,26 +307,45 @@ def _likelihood(table: np.ndarray) -> float:
 def _moves(neighbours: DataFrame, classes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that are likelier in another class than in their own, and that class. Words of class CLASSES have none yet."""
     steps = _logs(table) - np.log(np.maximum(table.sum(1), 1))[:, None]
-    shared = neighbours.sparkSession.sparkContext.broadcast((classes, steps, np.log(np.maximum(table.sum(0), 1))))
+    sizes = np.log(np.maximum(table.sum(0), 1))
+    # What each class is worth to a word that occurs once, by the classes before and after it.
+    once = np.vstack([steps, np.zeros(CLASSES)])[:, None] + np.hstack([steps, np.zeros((CLASSES, 1))]).T - sizes
+    once[..., 0] = -np.inf
+    shared = neighbours.sparkSession.sparkContext.broadcast((classes, steps, sizes, once, once.argmax(2)))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, steps, sizes = shared.value
-        for base, place, other, n in _unpack(batches):
-            own = classes[base : base + SPAN].astype(np.int64)
-            rows = np.arange(len(own))
-            near = np.bincount(place * (CLASSES + 1) + classes[other], n, 2 * SPAN * (CLASSES + 1)).reshape(2, SPAN, CLASSES + 1)[:, : len(own)]
+        classes, steps, sizes, once, best_once = shared.value
+
+        def better(words: np.ndarray, own: np.ndarray, best: np.ndarray, value: np.ndarray, now: np.ndarray) -> pa.RecordBatch:
+            moved = (own > 0) & (best != own) & (value > np.where(own < CLASSES, now, -np.inf) + 1e-6)
+            return pa.RecordBatch.from_arrays([pa.array(words[moved]), pa.array(best[moved])], ["id", "class"])
+
+        for pack in _unpack(batches):
+            single = (np.diff(pack.bounds) == 1) & (pack.n[np.minimum(pack.bounds[:-1], len(pack.n) - 1)] == 1)
+            single = (single[:SPAN] & single[SPAN:])[: len(classes) - pack.base]
+            words = np.flatnonzero(single)
+            own = classes[pack.base + words].astype(np.int64)
+            after, before = (classes[pack.other[pack.bounds[words + side]]] for side in (0, SPAN))
+            best, kept = best_once[before, after], np.minimum(own, CLASSES - 1)
+            yield better(pack.base + words, own, best, once[before, after, best], once[before, after, kept])
+            words = np.flatnonzero(~single)
+            own, rows = classes[pack.base + words].astype(np.int64), np.arange(len(words))
+            near, loops = [], np.zeros(len(words))
+            for side in (0, SPAN):
+                row, other, n = pack.of(words + side)
+                near.append(np.bincount(row * (CLASSES + 1) + classes[other], n, len(words) * (CLASSES + 1)).astype(float).reshape(-1, CLASSES + 1))
+                if not side:
+                    itself = other == pack.base + words[row]
+                    loops[row[itself]] = n[itself]
+            after, before = near
+            total = before.sum(1)
             # A word that follows itself takes that neighbour along.
-            itself = (place < SPAN) & (other == base + place)
-            loops = np.bincount(place[itself], n[itself], SPAN)[: len(own)]
-            total = near[1].sum(1)
-            near[:, rows, own] -= loops
-            after, before = near[0, :, :CLASSES], near[1, :, :CLASSES]
-            value = after @ steps.T + before @ steps + loops[:, None] * np.diag(steps) - total[:, None] * sizes
+            after[rows, own] -= loops
+            before[rows, own] -= loops
+            value = after[:, :CLASSES] @ steps.T + before[:, :CLASSES] @ steps + loops[:, None] * np.diag(steps) - total[:, None] * sizes
             value[:, 0] = -np.inf
             best = value.argmax(1)
-            now = np.where(own < CLASSES, value[rows, np.minimum(own, CLASSES - 1)], -np.inf)
-            moved = np.flatnonzero((own > 0) & (best != own) & (value[rows, best] > now + 1e-6))
-            yield pa.RecordBatch.from_arrays([pa.array(base + moved), pa.array(best[moved])], ["id", "class"])
+            yield better(pack.base + words, own, best, value[rows, best], value[rows, np.minimum(own, CLASSES - 1)])
 
     found = neighbours.mapInArrow(move, "id long, class long").select("id", F.col("class").cast("byte").alias("class")).toArrow()
     shared.destroy()
@@ -302,7 +375,7 @@ def cluster_words(neighbours: DataFrame, common: np.ndarray, end: int) -> np.nda
         while len(ids):
             trial = classes.copy()
             trial[ids] = new
-            changed = _transitions(neighbours, trial, CLASSES)
+            changed = table + _transitions(neighbours, trial, CLASSES, classes)
             if _likelihood(changed) > _likelihood(table):
                 classes, table = trial, changed
                 break

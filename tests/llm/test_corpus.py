@@ -155,6 +155,23 @@ def test_rarer_words_have_classes_of_their_own(spark, monkeypatch):
     assert all(math.isclose(joined[i], score[i], abs_tol=1e-6) for i in score)
 
 
+def test_class_transitions_follow_from_the_words_that_moved(spark, monkeypatch):
+    import numpy as np
+
+    seen, cluster = [], class_model.cluster_words
+    monkeypatch.setattr(class_model, "cluster_words", lambda *a: seen.append((a[0], cluster(*a))) or seen[-1][1])
+    # Made-up texts; a word may follow itself.
+    pick = random.Random(5)
+    rows = [(i, " ".join(f"w{int(pick.paretovariate(0.5)) % 3000}" for _ in range(60))) for i in range(200)]
+    score_texts(frame(spark, rows).withColumn("held_out", F.lit(False)))
+    neighbours, old = seen[0]
+    new, moved = old.copy(), np.arange(0, len(old) - 1, 7)
+    new[moved] = 1 + old[moved] % (class_model.CLASSES - 1)
+    count = lambda *labels: class_model._transitions(neighbours, labels[0], class_model.CLASSES, *labels[1:])
+    assert (count(old).sum(), (count(new) != count(old)).any()) == (200 * 61, True)
+    assert (count(old) + count(new, old) == count(new)).all()
+
+
 def test_top_products_match_all_pairs(spark):
     pick = random.Random(2)
     rows = [(i, [pick.uniform(-1, 1) for _ in range(6)]) for i in range(400)] + [(i, [0.5] * 6) for i in range(400, 420)]
