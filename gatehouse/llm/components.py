@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import materialised
+from gatehouse.llm.tables import compacted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     each id linked to the least of its component. Ids without links, or only linked to themselves, are absent.
     """
     both = lambda df: df.unionByName(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    pairs = materialised(
+    pairs = compacted(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     before = None
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(floor, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             floor.select("a", F.col("m").alias("b"))
         )
-        pairs = materialised(small.filter("a <> b").distinct())
+        pairs = compacted(small.filter("a <> b").distinct())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return pairs.select(F.col("a").alias("id"), F.col("b").alias("component"))

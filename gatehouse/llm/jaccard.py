@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components
-from gatehouse.llm.tables import materialised
+from gatehouse.llm.tables import compacted, materialised
 from gatehouse.llm.words import Block, WordHasher, mix, sequence_hashes, whole
 from gatehouse.operators.joins import broadcast_if_small
 from gatehouse.session import ship_package
@@ -155,7 +155,7 @@ def _members(representatives: DataFrame, percent: int) -> DataFrame:
     kept = found.withColumn("keep", (F.size("found") - in_common + 1).cast("int")).filter("keep > 0")
     regions = F.array_distinct(F.transform(F.slice("found", 1, F.col("keep")), lambda x: x["region"]))
     weight = F.aggregate("found", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["df"]) / F.col("n")
-    members = materialised(kept.select(F.explode(regions).alias("region"), "doc", "n", weight.alias("weight")))
+    members = compacted(kept.select(F.explode(regions).alias("region"), "doc", "n", weight.alias("weight")))
     several = members.groupBy("region").agg(F.count("*").alias("size")).filter("size > 1").select("region")
     return members.join(several, "region")
 
@@ -208,9 +208,9 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
             F.when(F.sum("unknown") == 0, F.min("inmost")).alias("inmost"),
         )
         may_link = (F.col("alone") + F.col("least") <= 0) & F.coalesce(F.col("outer") + F.col("inmost") <= 0, F.lit(True))
-        left = materialised(left.join(main.filter("parts > 1").drop("parts"), "region").filter(may_link).drop("least", "inmost"))
+        left = compacted(left.join(main.filter("parts > 1").drop("parts"), "region").filter(may_link).drop("least", "inmost"))
         order = Window.partitionBy("region").orderBy(F.desc("weight"), "doc")
-        chosen = materialised(
+        chosen = compacted(
             left.filter("part <> main")
             .withColumn("turn", F.row_number().over(order))
             .filter(F.col("turn") <= pivots)
@@ -225,8 +225,8 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
             & (F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
             & (F.col("far").isNull() | F.col("pivot_far").isNull() | (F.abs(F.col("far") - F.col("pivot_far")) <= reach))
         )
-        met = materialised(left.join(chosen, "region").filter(window).select("region", "doc", "part", "pivot", "pivot_part"))
-        compared = materialised(_distances(materialised(met.select("doc", "pivot").distinct()), sets))
+        met = compacted(left.join(chosen, "region").filter(window).select("region", "doc", "part", "pivot", "pivot_part"))
+        compared = compacted(_distances(compacted(met.select("doc", "pivot").distinct()), sets))
         linked = compared.filter(F.col("shared") * 100 >= F.col("union") * percent).select("doc", "pivot")
         found = linked.select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
         links = found if links is None else links.unionByName(found)
@@ -263,7 +263,7 @@ def join_near_copies(documents: DataFrame, size: int = SHINGLE, percent: int = P
     schema = "doc_id long, n_shingles long, mark_a long, mark_b long, listed array<long>"
     profiles = materialised(docs.mapInArrow(_profiles(size, percent), schema))
     marks = ["mark_a", "mark_b", "n_shingles"]
-    classes = materialised(profiles.filter("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("class_id")))
+    classes = compacted(profiles.filter("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("class_id")))
     ids = classes.filter("class_id is not null").select(F.col("class_id").alias("doc_id"))
     members = _members(profiles.join(ids, "doc_id").dropDuplicates(["doc_id"]), percent)
     # Texts are read again for the members alone, without moving the others if the members' ids fit into every task.

@@ -24,6 +24,7 @@ from gatehouse.llm.tool_calls import call_depths, link_tool_calls
 from gatehouse.llm.topk import top_inner_products
 from gatehouse.llm.toxicity import score_toxicity, train
 from gatehouse.llm.url_filter import judge_urls
+from gatehouse.session import checkpoint_root
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", "  ", "A b", "a B", "é " * 50, "<|endoftext|> a<|endoftext|>", "x" * 3000, "日本 🙂 ▁a  b\n\n\tc 12345", "don't  stop\x1c\x85"]
@@ -65,6 +66,25 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_in_many_partitions_write_few_files(spark):
+    # Made-up texts: a copy with one changed word, its like, and a text of its own.
+    base = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(base)), (2, " ".join([*base[:-1], "x"])), (3, " ".join(["y", *base[1:]])), (4, " ".join(base[::-1]))]
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    root = checkpoint_root(spark).removeprefix("file:")
+    files = lambda: sum(name.startswith("part-") for *_, names in os.walk(root) for name in names)
+    before, old = files(), {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = {r.doc_id: r.component_id for r in join_near_copies(frame(spark, rows)).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert files() - before < 4 * 16
+
+
 def test_repeated_passages_match_a_loop(spark):
     rows, seen, want = corpus(), set(), {}
     for i, text in rows:
