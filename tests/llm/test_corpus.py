@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from types import SimpleNamespace
 
@@ -19,6 +20,7 @@ from gatehouse.llm.jaccard import join_near_copies
 from gatehouse.llm.piece_bpe import PieceVocabulary, encode_and_decode
 from gatehouse.llm.queries import URL_RULES, tokenizer_file
 from gatehouse.llm.substrings import remove_repeated_passages
+from gatehouse.llm.tables import materialised
 from gatehouse.llm.token_counts import count_tokens
 from gatehouse.llm.tool_calls import call_depths, link_tool_calls
 from gatehouse.llm.topk import top_inner_products
@@ -66,6 +68,20 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {x for x in disk.getAllFiles().mkString(" ").split() if "/shuffle_" in x}
+    before = files()
+    stored = materialised(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    # Files are removed in the background.
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.2)
+    assert not files() - before
+    assert sum(r["count"] for r in stored.collect()) == 1000
+
+
 def test_near_copies_in_many_partitions_write_few_files(spark):
     # Made-up texts: a copy with one changed word, its like, and a text of its own.
     base = [f"w{i}" for i in range(60)]
